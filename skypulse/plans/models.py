@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypulse.operators import lstm
+from skypulse.operators import isolation, lstm
 from skypulse.operators import trees as T
 from skypulse.operators.ordered import HALO, OrderKey, trailing_window, with_halo, with_positions
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
@@ -244,3 +244,27 @@ def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_training_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_trained(spark, data_dir)}/losses")
+
+
+# ---------------------------------------------------------------------------------------------
+# Isolation forest over temperature, humidity and wind
+
+
+OUTLIER_FEATURES = ["temperature_celsius", "humidity", "wind_kph"]
+
+
+def fit_isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, sample: int = 256,
+                         seed: int = 42) -> DataFrame:
+    """Fit the forest on complete history rows and store its node table."""
+    nodes = isolation.fit(history(spark, data_dir), OUTLIER_FEATURES, trees, sample, seed)
+    path = model_dir(spark, data_dir, "isolation_forest")
+    nodes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def label_outliers(spark: SparkSession, data_dir: str, contamination: float = 0.02) -> DataFrame:
+    """Label every history row: -1 for the most anomalous share of complete rows, +1 for the
+    rest, null where temperature, humidity or wind is missing."""
+    nodes = fit_isolation_forest(spark, data_dir)
+    h = history(spark, data_dir).select("location_name", "observed_at", *OUTLIER_FEATURES)
+    return isolation.label_outliers(h, nodes, OUTLIER_FEATURES, contamination)
