@@ -22,7 +22,7 @@ from skypulse.functions import (
     time_of_day_text,
     volatility_flag,
 )
-from skypulse.operators.ordered import CHUNK, HALO, OrderKey, time_bucket, trailing_window, with_halo
+from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_time_chunks
 from skypulse.schemas import LAKE_COLUMNS
 
 ALL = "All"
@@ -60,17 +60,18 @@ def lake_order_struct(df_cols=LAKE_ORDER) -> Column:
 
 
 def rolling_volatility(lake: DataFrame, n: int = 5, value: str = "temperature", key: str = "city",
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       chunk_rows: int = 100_000) -> DataFrame:
     """Sample standard deviation of `value` over each row and the n-1 rows before it, per key.
 
     Rows without an event time or a key are dropped. NaN counts as missing; fewer than two
     values give 0.0. Adds `temp_volatility`, `is_anomaly` and `lake_rank`, a (chunk, row)
-    pair that increases along lake order within a key. Keys are cut into `bucket_seconds`
-    time chunks, so one busy city spreads over many tasks.
+    pair that increases along lake order within a key. Keys are cut into time chunks of about
+    `chunk_rows` rows, so one busy city spreads over many tasks.
     """
     rows = lake.filter(F.col("event_time").isNotNull() & F.col(key).isNotNull())
     order = [OrderKey(c) for c in LAKE_ORDER if c != key]
-    ctx = with_halo(rows, [key], order, time_bucket("event_time", bucket_seconds), n)
+    rows = with_time_chunks(rows, [key], "event_time", chunk_rows)
+    ctx = with_halo(rows, [key], order, F.col(CHUNK), n)
     w = trailing_window([key], order, n)
     v = nan_to_null(value)
     seq = Window.partitionBy(key, CHUNK).orderBy(*[o.asc() for o in order])

@@ -44,6 +44,27 @@ def time_bucket(ts: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(int(seconds) * 1_000_000)).cast("long")
 
 
+def with_time_chunks(df: DataFrame, keys, ts: str, target_rows: int = 100_000, min_seconds: int = 1) -> DataFrame:
+    """Add `_chunk`: each key's time range cut into steps that hold about `target_rows` rows.
+
+    The step is chosen per key from its row count and time span (one small aggregate, joined
+    back by key), so a sparse key stays in one chunk and a key with a large share of the rows
+    spreads over many. Rows without a time get a null chunk. Chunks never decrease with time.
+    """
+    keys = list(keys)
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.unix_micros(F.col(ts))).alias("_t0"),
+        F.max(F.unix_micros(F.col(ts))).alias("_t1"),
+    )
+    span = F.col("_t1") - F.col("_t0") + F.lit(1)
+    step = F.greatest(F.ceil(span * F.lit(float(target_rows)) / F.col("_rows")), F.lit(min_seconds * 1_000_000))
+    stats = stats.select(*keys, "_t0", step.cast("long").alias("_step"))
+    joined = df.join(stats, _key_match(df, stats, keys)).select(df["*"], stats["_t0"], stats["_step"])
+    chunk = F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_step")).cast("long")
+    return joined.withColumn(CHUNK, chunk).drop("_t0", "_step")
+
+
 def _chunk_order(order: list[OrderKey]) -> Column:
     """Chunks follow the first sort column, so a null chunk sits where that column's nulls sit."""
     return F.col(CHUNK).asc_nulls_first() if order[0].nulls_first else F.col(CHUNK).asc_nulls_last()
@@ -77,8 +98,9 @@ def with_halo(df: DataFrame, keys, order, bucket: Column, n: int) -> DataFrame:
         .filter(F.col("_r") <= n - 1)
         .drop("_r")
     )
-    # Every chunk holds at least one row, so the n-1 chunks before a chunk cover its halo.
-    chunks = tails.select(*keys, CHUNK).distinct()
+    # Every chunk holds at least one row, so the n-1 chunks before a chunk cover its halo. The
+    # chunk list comes from a narrow scan of the keys and times, aggregated before the shuffle.
+    chunks = data.select(*keys, CHUNK).distinct()
     prev = Window.partitionBy(*keys).orderBy(_chunk_order(order)).rowsBetween(-(n - 1), -1)
     sources = (
         chunks.withColumn("_prev", F.collect_list(CHUNK).over(prev))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skypulse.functions import is_present
 from skypulse.operators import reports as R
-from skypulse.operators.ordered import OrderKey, with_positions
+from skypulse.operators.ordered import CHUNK, OrderKey, with_positions, with_time_chunks
 from skypulse.operators.sampling import seeded_sample as _seeded_sample
 from skypulse.schemas import HISTORY_COLUMNS
 from skypulse.session import read_table, use_utc, work_path
@@ -103,18 +103,19 @@ def seeded_sample(spark: SparkSession, data_dir: str, n: int = 3000, seed: int =
     return _seeded_sample(raw, n, seed).select(*SAMPLE_COLUMNS)
 
 
-def ordered_readings(spark: SparkSession, data_dir: str, bucket_seconds: int = 86_400) -> DataFrame:
+def ordered_readings(spark: SparkSession, data_dir: str, chunk_rows: int = 100_000) -> DataFrame:
     """Number all history rows by location, then observation time (missing last), then the other columns.
 
-    Positions are global. Within a location they come from day chunks and running counts;
+    Positions are global. Within a location they come from time chunks of about `chunk_rows`
+    rows and running counts;
     each location then adds the rows of all locations before it, from a running sum over the
     per-location totals, a table with one row per location.
     """
     h = history(spark, data_dir)
     rest = [c for c in HISTORY_COLUMNS if c != "location_name"]
     order = [OrderKey("observed_at", nulls_first=False)] + [OrderKey(c, nulls_first=False) for c in rest]
-    bucket = F.floor(F.unix_micros("observed_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    within = with_positions(h, ["location_name"], order, bucket, name="_pos").drop("_chunk")
+    chunked = with_time_chunks(h, ["location_name"], "observed_at", chunk_rows)
+    within = with_positions(chunked, ["location_name"], order, F.col(CHUNK), name="_pos").drop(CHUNK)
     totals = h.groupBy("location_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.col("location_name").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -211,11 +212,17 @@ def historical_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns one row per panel with its row count and location. `out_dir` defaults to a fresh
     folder below the cluster's shared checkpoint folder.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     out_dir = out_dir or work_path(spark, "historical_report", unique=True)
-    rows = []
-    for name, panel in HISTORICAL_PANELS.items():
+
+    def produce(item):
+        name, panel = item
         path = f"{out_dir}/{name}"
         panel(spark, data_dir).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).count()
-        rows.append((name, int(written), path))
+        return name, int(spark.read.parquet(path).count()), path
+
+    # Panels are independent jobs; submitting them from threads lets Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(produce, HISTORICAL_PANELS.items()))
     return spark.createDataFrame(rows, "panel string, rows bigint, path string")

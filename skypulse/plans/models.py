@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import isolation, lstm
 from skypulse.operators import trees as T
-from skypulse.operators.ordered import HALO, OrderKey, trailing_window, with_halo, with_positions
+from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_positions, with_time_chunks
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
 from skypulse.session import path_exists, read_table, work_path
@@ -99,9 +99,10 @@ def score_history_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted forest twice to one path (overwriting), reload it, and put both models'
-    predictions side by side for every training row."""
-    model, rows = fit_forest(spark, data_dir)
+    """Save the forest of `train_forest_model` twice to one path (overwriting), reload it, and put
+    both models' predictions side by side for every training row."""
+    model = saved_forest(spark, data_dir)
+    rows = forest_rows(history(spark, data_dir))
     path = model_dir(spark, data_dir, "forest_roundtrip")
     T.save_model(model, path)
     T.save_model(model, path)
@@ -145,7 +146,7 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 SEQUENCE_ORDER_REST = [c for c in HISTORY_COLUMNS if c != "location_name"]
 
 
-def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 4096) -> DataFrame:
+def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -> DataFrame:
     """Every run of n consecutive complete rows of a location with the next row's PM2.5.
 
     Rows are numbered per location by observation time (ties by the other columns), the
@@ -164,7 +165,8 @@ def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 4096) -> D
         cond = cond & feats[c].isNotNull() & ~F.isnan(feats[c])
     rows = hist.filter(cond & F.col("location_name").isNotNull())
     order = [OrderKey("observed_at")] + [OrderKey(c) for c in SEQUENCE_ORDER_REST]
-    numbered = with_positions(rows, ["location_name"], order, F.date_trunc("day", "observed_at"), "position")
+    rows = with_time_chunks(rows, ["location_name"], "observed_at", chunk_rows)
+    numbered = with_positions(rows, ["location_name"], order, F.col(CHUNK), "position")
     numbered = numbered.drop("_chunk").withColumn(
         "_vec", F.array(*[feats[c] for c in HISTORY_SEQUENCE_FEATURES]))
     by_pos = [OrderKey("position")]

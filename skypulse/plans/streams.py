@@ -175,13 +175,14 @@ def stream_fan_out(spark: SparkSession, data_dir: str, print_windows: bool = Fal
     the window summary (update). Returns one row per sink with the rows it holds."""
     use_utc(spark)
     run = _run_dir(spark, "fan_out")
-    scored = _boosted_stream(spark, data_dir)
+    # One event-time watermark serves copy removal and the windows of both queries.
+    scored = _boosted_stream(spark, data_dir, for_windows=True)
     lake_q = J.append_lake(scored, f"{run}/lake", f"{run}/lake_checkpoint", "availableNow")
-    win_q = J.window_summary_sink(J.window_volatility(scored), f"{run}/windows", f"{run}/window_checkpoint",
-                                  "availableNow")
+    windows = J.window_volatility(scored, watermark=None)
+    win_q = J.window_summary_sink(windows, f"{run}/windows", f"{run}/window_checkpoint", "availableNow")
     queries = [lake_q, win_q]
     if print_windows:
-        queries.append(console_sink(J.window_volatility(scored), trigger="availableNow"))
+        queries.append(console_sink(windows, trigger="availableNow"))
     for q in queries:
         J.finish(q)
     lake_rows = spark.read.parquet(f"{run}/lake").count()

@@ -45,22 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The cluster's shared checkpoint folder.
 
-    Jobs write models, lakes and stream checkpoints below it, so that every executor
-    can read them after a failure. A job never invents a machine-local folder.
+    Jobs write models, lakes and stream checkpoints below it, so that every executor can read
+    them after a failure. The folder is the session's checkpoint directory, else the
+    `spark.checkpoint.dir` setting, else a folder inside the SQL warehouse, which a cluster
+    keeps on shared storage. A job never invents a machine-local temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
-    if not found:
+    if found:
+        return found.rstrip("/")
+    for key, suffix in (("spark.checkpoint.dir", ""), ("spark.sql.warehouse.dir", "/_skypulse_checkpoints")):
         try:
-            found = spark.conf.get("spark.checkpoint.dir")
+            value = spark.conf.get(key)
         except Exception:
-            found = None
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return found.rstrip("/")
+            value = None
+        if value:
+            spark.sparkContext.setCheckpointDir(value.rstrip("/") + suffix)
+            return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
@@ -94,3 +97,14 @@ def dir_is_empty(spark: SparkSession, path: str) -> bool:
     return not any(
         not s.getPath().getName().startswith(("_", ".")) for s in statuses
     )
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Round-robin rows over at least as many partitions as the cluster has cores.
+
+    Adaptive execution merges small shuffle outputs into few partitions, which is right for
+    JVM operators but leaves a CPU-heavy Python stage (model scoring) on a few cores.
+    """
+    spark = df.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(target)
