@@ -144,3 +144,13 @@ def with_positions(df: DataFrame, keys, order, bucket: Column, name: str = "posi
     cond = _key_match(numbered, offsets, keys + [CHUNK])
     joined = numbered.join(offsets, cond).select(*[numbered[c] for c in numbered.columns], offsets["_offset"])
     return joined.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_offset", "_rn")
+
+
+def sort_by_time(df: DataFrame, ts: str, key: str | None = None) -> DataFrame:
+    """Rows ordered by time, or by key and then time; missing times last.
+
+    A global sort range-partitions the data, so it is meant for writing ordered output; the
+    windowed operators here carry their own ordering and never need it.
+    """
+    order = ([F.col(key).asc_nulls_last()] if key else []) + [F.col(ts).asc_nulls_last()]
+    return df.orderBy(*order)

@@ -50,6 +50,12 @@ def lake_stream(spark: SparkSession, path: str, max_files_per_trigger=None) -> D
     return reader.parquet(path)
 
 
+def with_lateness(sdf: DataFrame, ts: str = "event_time", delay: str = WATERMARK) -> DataFrame:
+    """Event-time watermark: windows older than the newest event minus `delay` are finalised and
+    evicted, and rows arriving for them are dropped by the stateful operators downstream."""
+    return sdf.withWatermark(ts, delay)
+
+
 def _complete(df: DataFrame, cols) -> DataFrame:
     cond = None
     for c in cols:
@@ -112,7 +118,7 @@ def window_averages(scored: DataFrame, ts: str = "timestamp", watermark: str | N
     """Per 5-minute tumbling window and city: mean temperature, mean prediction, count."""
     rows = scored.filter(F.col(ts).isNotNull())
     if watermark:
-        rows = rows.withWatermark(ts, watermark)
+        rows = with_lateness(rows, ts, watermark)
     agg = rows.groupBy(F.window(ts, WINDOW).alias("w"), "city").agg(
         F.avg("temperature").alias("avg_temp"), F.avg("predicted_pm2_5").alias("avg_pm2_5"),
         F.count(F.lit(1)).alias("events_processed"))
@@ -126,7 +132,7 @@ def window_volatility(scored: DataFrame, ts: str = "timestamp", watermark: str |
     mean prediction, count and the anomaly flag (deviation above 1.0; 0.0 for one row)."""
     rows = scored.filter(F.col(ts).isNotNull())
     if watermark:
-        rows = rows.withWatermark(ts, watermark)
+        rows = with_lateness(rows, ts, watermark)
     aggs = []
     if with_position:
         first = F.min_by(F.struct("latitude", "longitude"), F.struct(ts, "kafka_partition", "kafka_offset"))
@@ -226,5 +232,5 @@ def messages_stream(spark: SparkSession, source: str, generation: str, max_files
 def dedupe_by_event_time(rows: DataFrame, ts: str = "event_time", watermark: str = WATERMARK) -> DataFrame:
     """Event-time watermark plus removal of repeated messages. Copies of a message carry the same
     event time, so state for a key is dropped once the watermark passes it."""
-    return rows.withWatermark(ts, watermark).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+    return with_lateness(rows, ts, watermark).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
 

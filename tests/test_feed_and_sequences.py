@@ -163,3 +163,60 @@ def test_encoded_values_parse_back(spark, sf_tiny):
             got = obj[field]
             assert (want is None and got is None) or (isinstance(want, float) and np.isnan(want) and np.isnan(got)) \
                 or got == want
+
+
+def test_volatility_flags_match_a_brute_force(spark, sf_small):
+    got = {r.city: (r.readings, r.flagged, r.max_volatility) for r in feed.volatility_flags(spark, sf_small).collect()}
+    parsed = feed.parse_messages_v3(spark, sf_small).filter(
+        F.col("city").isNotNull() & F.col("event_time").isNotNull()).toPandas()
+    parsed = parsed.sort_values(["city", "event_time", "kafka_ts", "kafka_partition", "kafka_offset"])
+    want = {}
+    for city, grp in parsed.groupby("city", sort=False):
+        temps = grp["temperature"].to_numpy(dtype=float)
+        vols = []
+        for i in range(len(temps)):
+            window = temps[max(0, i - 4):i + 1]
+            window = window[~np.isnan(window)]
+            vols.append(float(np.std(window, ddof=1)) if len(window) >= 2 else 0.0)
+        vols = np.array(vols)
+        want[city] = (len(vols), int((np.round(vols, 9) > 1.0).sum()), float(vols.max()))
+    assert got.keys() == want.keys()
+    for city, (n, flagged, top) in want.items():
+        assert got[city][0] == n and got[city][1] == flagged
+        assert abs(got[city][2] - top) < 1e-9
+
+
+def test_flattened_payloads_match_a_brute_force(spark, sf_small):
+    import pandas as pd
+
+    got = {r.fetch_id: r for r in feed.flatten_api_payloads(spark, sf_small).collect()}
+    raw = pd.read_parquet(f"{sf_small}/api_responses.parquet").drop_duplicates("fetch_id")
+
+    def num(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        try:
+            return float(v)
+        except (TypeError, ValueError):
+            return None
+
+    expected = 0
+    for rec in raw.itertuples():
+        if rec.http_status != 200 or rec.body is None:
+            continue
+        try:
+            body = json.loads(rec.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        expected += 1
+        row = got[rec.fetch_id]
+        main = body.get("main") if isinstance(body.get("main"), dict) else {}
+        assert row.temperature == num(main.get("temp"))
+        weather = body.get("weather")
+        first = weather[0]["main"] if isinstance(weather, list) and weather and isinstance(weather[0], dict) else None
+        assert row.weather == first
+        pressure = num(main.get("pressure"))
+        assert row.pressure == (int(pressure) if pressure is not None else None)
+    assert expected == len(got)
