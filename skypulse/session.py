@@ -108,3 +108,14 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where an expensive input (decoded JSON) feeds several passes of one job: each pass then
+    reads the written columns instead of decoding again, and a lost executor does not send the
+    job back to the raw messages.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
