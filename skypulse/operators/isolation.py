@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from skypulse.functions import is_present
-from skypulse.session import spread_for_python
+from skypulse.session import materialize, spread_for_python
 
 EULER = 0.5772156649
 
@@ -180,7 +180,8 @@ def label_outliers(df: DataFrame, nodes: DataFrame, cols, contamination: float =
     The quantile comes from Spark's mergeable percentile sketch with a rank error of at most
     rows / accuracy, so no task ever holds all scores.
     """
-    scored = score(df, nodes, cols, "_score")
+    # Scores are written once to the shared folder: the cut-off and the labels both read them.
+    scored = materialize(score(df, nodes, cols, "_score"))
     cutoff = scored.select(F.percentile_approx("_score", 1.0 - contamination, accuracy)).scalar()
     label = F.when(F.col("_score").isNull(), F.lit(None)).when(F.col("_score") > cutoff, F.lit(-1)).otherwise(F.lit(1))
     return scored.withColumn("anomaly", label.cast("int")).drop("_score")
