@@ -49,19 +49,22 @@ def with_time_chunks(df: DataFrame, keys, ts: str, target_rows: int = 100_000, m
 
     The step is chosen per key from its row count and time span (one small aggregate, joined
     back by key), so a sparse key stays in one chunk and a key with a large share of the rows
-    spreads over many. Rows without a time get a null chunk. Chunks never decrease with time.
+    spreads over many. With no keys the whole table is cut the same way (the step is then a
+    scalar). Rows without a time get a null chunk. Chunks never decrease with time.
     """
     keys = list(keys)
+    micros = F.unix_micros(F.col(ts))
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.unix_micros(F.col(ts))).alias("_t0"),
-        F.max(F.unix_micros(F.col(ts))).alias("_t1"),
-    )
+        F.count(F.lit(1)).alias("_rows"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
     span = F.col("_t1") - F.col("_t0") + F.lit(1)
     step = F.greatest(F.ceil(span * F.lit(float(target_rows)) / F.col("_rows")), F.lit(min_seconds * 1_000_000))
     stats = stats.select(*keys, "_t0", step.cast("long").alias("_step"))
-    joined = df.join(stats, _key_match(df, stats, keys)).select(df["*"], stats["_t0"], stats["_step"])
-    chunk = F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_step")).cast("long")
+    if keys:
+        joined = df.join(stats, _key_match(df, stats, keys)).select(df["*"], stats["_t0"], stats["_step"])
+    else:
+        s = stats.select(F.struct("_t0", "_step")).scalar()
+        joined = df.withColumn("_t0", s["_t0"]).withColumn("_step", s["_step"])
+    chunk = F.floor((micros - F.col("_t0")) / F.col("_step")).cast("long")
     return joined.withColumn(CHUNK, chunk).drop("_t0", "_step")
 
 

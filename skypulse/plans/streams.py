@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import lstm
 from skypulse.plans.feed import parse_messages_v3, sequence_frames
+from skypulse.operators.ordered import CHUNK, with_time_chunks
 from skypulse.plans.models import saved_boosted, saved_forest
 from skypulse.schemas import LAKE_COLUMNS, TOPICS
-from skypulse.session import read_table, table_path, use_utc, work_path
+from skypulse.session import materialize, read_table, table_path, use_utc, work_path
 from skypulse.sources.messages import parse_messages, read_messages
 from skypulse.sources.sinks import console_sink, read_batch_folders
 from skypulse.streaming import jobs as J
@@ -69,7 +70,7 @@ def sequence_model(spark: SparkSession, data_dir: str):
 
 
 def stream_sequence_scoring(spark: SparkSession, data_dir: str, source: str | None = None,
-                            run: str | None = None, max_files_per_trigger=None) -> DataFrame:
+                            run: str | None = None, max_files_per_trigger=None, preview_rows: int = 20) -> DataFrame:
     """The live sequence job over the archive; returns the lake it wrote."""
     use_utc(spark)
     run = run or _run_dir(spark, "sequence_scoring")
@@ -79,7 +80,7 @@ def stream_sequence_scoring(spark: SparkSession, data_dir: str, source: str | No
     src = J.messages_stream(spark, source or table_path(data_dir, MESSAGES_TABLE), "v3", max_files_per_trigger,
                             dedupe=False)
     J.finish(J.sequence_scoring_query(src, theta, mean, std, f"{run}/lake", f"{run}/checkpoint",
-                                      trigger="availableNow", preview_rows=0))
+                                      trigger="availableNow", preview_rows=preview_rows))
     return read_batch_folders(spark, f"{run}/lake").select(*SCORED_LAKE_COLUMNS)
 
 
@@ -126,19 +127,23 @@ def stream_boosted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/lake")
 
 
-def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_averages_stream(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
+    """First-generation window summary; each batch's changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_averages")
     windows = J.window_averages(_forest_stream(spark, data_dir, for_windows=True), watermark=None)
-    J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow"))
+    J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
+                                   preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
 
 
-def window_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_volatility_stream(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
+    """Second-generation window summary with volatility; changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_volatility")
     windows = J.window_volatility(_boosted_stream(spark, data_dir, for_windows=True), watermark=None)
-    J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow"))
+    J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
+                                   preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
 
 
@@ -193,27 +198,27 @@ def stream_fan_out(spark: SparkSession, data_dir: str, print_windows: bool = Fal
 
 
 def late_row_drops(spark: SparkSession, data_dir: str, generation: str = "v2", delay_minutes: int = 10,
-                   bucket_seconds: int = 3600) -> DataFrame:
+                   chunk_rows: int = 100_000) -> DataFrame:
     """Rows of a topic that an event-time watermark of `delay_minutes` drops from the window summary.
 
     Messages are taken in arrival order (kafka_ts, partition, offset). A row is dropped when its
     event time is older than the newest event time seen before it minus the delay. Spark moves
     the watermark once per micro-batch, so a live job drops a subset of these rows; this is the
-    bound for a job that sees one row per batch. The running maximum is computed per hour of
-    arrival and carried across hours through a small table, so no task sees the whole feed.
+    bound for a job that sees one row per batch. Arrivals are cut into chunks of about
+    `chunk_rows` rows; the running maximum is computed inside each chunk and carried across
+    chunks through the small per-chunk table, so no task sees more than one chunk.
     """
     use_utc(spark)
     msgs = read_messages(spark, table_path(data_dir, MESSAGES_TABLE), topics=[TOPICS[generation]])
     rows = parse_messages(msgs, generation, keep=("kafka_partition", "kafka_offset", "kafka_ts")).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "city", "event_time")
-    chunk = F.floor(F.unix_micros("kafka_ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    rows = rows.withColumn("_chunk", chunk)
-    per_chunk = rows.groupBy("_chunk").agg(F.max("event_time").alias("_cmax"))
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.withColumn("_prev", F.max("_cmax").over(before)).select("_chunk", "_prev")
-    arrival = Window.partitionBy("_chunk").orderBy("kafka_ts", "kafka_partition", "kafka_offset").rowsBetween(
+    rows = with_time_chunks(materialize(rows), [], "kafka_ts", chunk_rows)
+    per_chunk = rows.groupBy(CHUNK).agg(F.max("event_time").alias("_cmax"))
+    before = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.withColumn("_prev", F.max("_cmax").over(before)).select(CHUNK, "_prev")
+    arrival = Window.partitionBy(CHUNK).orderBy("kafka_ts", "kafka_partition", "kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_within", F.max("event_time").over(arrival)).join(carried, "_chunk")
+    seen = rows.withColumn("_within", F.max("event_time").over(arrival)).join(carried, CHUNK)
     newest = F.greatest(F.col("_within"), F.col("_prev"))
     watermark = newest - F.make_dt_interval(mins=F.lit(delay_minutes))
     flagged = seen.withColumn("watermark", watermark).filter(
