@@ -220,3 +220,21 @@ def test_flattened_payloads_match_a_brute_force(spark, sf_small):
         pressure = num(main.get("pressure"))
         assert row.pressure == (int(pressure) if pressure is not None else None)
     assert expected == len(got)
+
+
+def test_late_rows_match_a_brute_force(spark, sf_small):
+    import pandas as pd
+
+    got = {(r.kafka_partition, r.kafka_offset) for r in streams.late_row_drops(spark, sf_small).collect()}
+    parsed = parse_messages(
+        feed.messages(spark, sf_small, "v2"), "v2", keep=("kafka_partition", "kafka_offset", "kafka_ts")
+    ).select("kafka_partition", "kafka_offset", "kafka_ts", "event_time").toPandas()
+    parsed = parsed.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"])
+    newest = pd.NaT
+    want = set()
+    for rec in parsed.itertuples():
+        if pd.notna(newest) and pd.notna(rec.event_time) and rec.event_time < newest - pd.Timedelta(minutes=10):
+            want.add((rec.kafka_partition, rec.kafka_offset))
+        if pd.notna(rec.event_time) and (pd.isna(newest) or rec.event_time > newest):
+            newest = rec.event_time
+    assert got == want

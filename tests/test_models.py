@@ -78,3 +78,11 @@ def test_isolation_forest_finds_planted_outliers(spark):
     assert (labels.loc[labels["a"] > 20, "anomaly"] == -1).all()
     assert labels["anomaly"].isna().sum() == 5
     assert (labels["anomaly"] == -1).sum() <= 20 + 1
+
+
+def test_sequence_training_converges(spark, sf_tiny):
+    losses = models.sequence_training_losses(spark, sf_tiny).orderBy("epoch").toPandas()
+    assert list(losses["epoch"]) == list(range(1, 16))
+    assert np.isfinite(losses["mean_loss"]).all() and (losses["mean_loss"] >= 0).all()
+    assert losses["mean_loss"].iloc[-1] < losses["mean_loss"].iloc[0]
+    assert (losses["sequences"] == models.training_sequences(spark, sf_tiny).count()).all()
