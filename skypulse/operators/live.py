@@ -55,10 +55,6 @@ def filter_city(df: DataFrame, city: str = ALL, key: str = "city") -> DataFrame:
     return df.filter(F.col(key) == F.lit(city))
 
 
-def lake_order_struct(df_cols=LAKE_ORDER) -> Column:
-    return F.struct(*[F.col(c) for c in df_cols])
-
-
 def rolling_volatility(lake: DataFrame, n: int = 5, value: str = "temperature", key: str = "city",
                        chunk_rows: int = 100_000) -> DataFrame:
     """Sample standard deviation of `value` over each row and the n-1 rows before it, per key.

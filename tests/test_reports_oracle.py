@@ -68,3 +68,12 @@ def test_odd_rows_match_reference_sql(spark, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no folder of odd rows next to the scale folders")
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def test_stream_landings_match_reference_sql(spark, sf_tiny):
+    from skypulse.plans import streams
+    from skypulse.plans import streams_sql as SS
+
+    con = duck(sf_tiny)
+    assert_same_rows(streams.read_topic_messages(spark, sf_tiny), con, SS.READ_TOPIC_MESSAGES_SQL)
+    assert_same_rows(streams.append_lake_stream(spark, sf_tiny), con, SS.APPEND_LAKE_STREAM_SQL)
