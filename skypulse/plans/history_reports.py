@@ -210,7 +210,8 @@ def historical_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Produce every historical panel in one run and write each as Parquet under `out_dir`.
 
     Returns one row per panel with its row count and location. `out_dir` defaults to a fresh
-    folder below the cluster's shared checkpoint folder.
+    folder below the cluster's shared checkpoint folder; a given folder must not hold the
+    panels already (nothing is overwritten).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -219,7 +220,7 @@ def historical_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     def produce(item):
         name, panel = item
         path = f"{out_dir}/{name}"
-        panel(spark, data_dir).write.mode("overwrite").parquet(path)
+        panel(spark, data_dir).write.mode("errorifexists").parquet(path)
         return name, int(spark.read.parquet(path).count()), path
 
     # Panels are independent jobs; submitting them from threads lets Spark run them side by side.

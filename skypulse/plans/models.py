@@ -18,13 +18,17 @@ from skypulse.operators import trees as T
 from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_positions, with_time_chunks
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
-from skypulse.session import path_exists, read_table, work_path
+from skypulse.session import latest_version, new_version, read_table, work_path
 
 PARAMS_TABLE = "forecast_params"
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a model trained on `data_dir` lives in the shared folder."""
+    """Where versions of a model trained on `data_dir` live in the shared folder.
+
+    Every fit writes a new version folder; readers take the newest finished one. No run
+    deletes what another run wrote.
+    """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "models", digest, name)
 
@@ -42,30 +46,30 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def fit_forest(spark: SparkSession, data_dir: str):
     rows = _checkpointed(forest_rows(history(spark, data_dir)))
     model = T.train_random_forest(rows, FOREST_FEATURES)
-    T.save_model(model, model_dir(spark, data_dir, "forest"))
+    T.save_model(model, new_version(spark, model_dir(spark, data_dir, "forest")))
     return model, rows
 
 
 def fit_boosted(spark: SparkSession, data_dir: str):
     rows = _checkpointed(boosted_rows(history(spark, data_dir)))
     model = T.train_gbt(rows, BOOSTED_FEATURES)
-    T.save_model(model, model_dir(spark, data_dir, "boosted"))
+    T.save_model(model, new_version(spark, model_dir(spark, data_dir, "boosted")))
     return model, rows
 
 
 def saved_forest(spark: SparkSession, data_dir: str):
-    """The saved forest for this data set, training and saving it first if none exists."""
-    path = model_dir(spark, data_dir, "forest")
-    if not T.model_exists(spark, path):
+    """The newest saved forest for this data set, training and saving one first if none exists."""
+    base = model_dir(spark, data_dir, "forest")
+    if latest_version(spark, base, "metadata") is None:
         fit_forest(spark, data_dir)
-    return T.load_model(path)
+    return T.load_model(latest_version(spark, base, "metadata"))
 
 
 def saved_boosted(spark: SparkSession, data_dir: str):
-    path = model_dir(spark, data_dir, "boosted")
-    if not T.model_exists(spark, path):
+    base = model_dir(spark, data_dir, "boosted")
+    if latest_version(spark, base, "metadata") is None:
         fit_boosted(spark, data_dir)
-    return T.load_model(path)
+    return T.load_model(latest_version(spark, base, "metadata"))
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +107,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     both models' predictions side by side for every training row."""
     model = saved_forest(spark, data_dir)
     rows = forest_rows(history(spark, data_dir))
-    path = model_dir(spark, data_dir, "forest_roundtrip")
-    T.save_model(model, path)
+    path = new_version(spark, model_dir(spark, data_dir, "forest_roundtrip"))
     T.save_model(model, path)
+    T.save_model(model, path)  # the second save replaces what the first wrote
     reloaded = T.load_model(path)
     assembled = model.stages[0].transform(rows)
     before = model.stages[1].copy().setPredictionCol("prediction_before")
@@ -138,8 +142,8 @@ def scaler_stats(rows: DataFrame, features=SCALER_FEATURES) -> DataFrame:
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaler statistics over complete history rows, stored as a table for serving."""
     stats = scaler_stats(boosted_rows(history(spark, data_dir)))
-    path = model_dir(spark, data_dir, "scaler")
-    stats.write.mode("overwrite").parquet(path)
+    path = new_version(spark, model_dir(spark, data_dir, "scaler"))
+    stats.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -226,18 +230,17 @@ def fit_sequence_model(spark: SparkSession, data_dir: str, epochs: int = 15, bat
     scaled = seqs.select(scale_sequence_column("features", mean, std).alias("scaled"), "label")
     theta, losses = lstm.train(scaled, "scaled", "label", epochs=epochs, batch=batch, lr=lr, seed=seed,
                                checkpoint=_checkpointed)
-    base = model_dir(spark, data_dir, "sequence_model")
-    lstm.params_table(spark, theta, mean, std).write.mode("overwrite").parquet(f"{base}/params")
-    spark.createDataFrame(losses, "epoch int, sequences bigint, mean_loss double").write.mode(
-        "overwrite").parquet(f"{base}/losses")
+    base = new_version(spark, model_dir(spark, data_dir, "sequence_model"))
+    lstm.params_table(spark, theta, mean, std).write.parquet(f"{base}/params")
+    spark.createDataFrame(losses, "epoch int, sequences bigint, mean_loss double").write.parquet(f"{base}/losses")
     return base
 
 
 def _trained(spark: SparkSession, data_dir: str) -> str:
     base = model_dir(spark, data_dir, "sequence_model")
-    if not path_exists(spark, f"{base}/losses/_SUCCESS"):
+    if latest_version(spark, base, "losses/_SUCCESS") is None:
         fit_sequence_model(spark, data_dir)
-    return base
+    return latest_version(spark, base, "losses/_SUCCESS")
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +262,8 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, s
                          seed: int = 42) -> DataFrame:
     """Fit the forest on complete history rows and store its node table."""
     nodes = isolation.fit(history(spark, data_dir), OUTLIER_FEATURES, trees, sample, seed)
-    path = model_dir(spark, data_dir, "isolation_forest")
-    nodes.write.mode("overwrite").parquet(path)
+    path = new_version(spark, model_dir(spark, data_dir, "isolation_forest"))
+    nodes.write.parquet(path)
     return spark.read.parquet(path)
 
 

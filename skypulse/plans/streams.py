@@ -95,7 +95,7 @@ def backfill_sequence_scores(spark: SparkSession, data_dir: str, out_dir: str |
     frames = sequence_frames(parse_messages_v3(spark, data_dir))
     scored = J.score_buffered(frames, theta, mean, std)
     out = out_dir or f"{_run_dir(spark, 'backfill')}/lake"
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -87,6 +87,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def new_version(spark: SparkSession, base: str) -> str:
+    """A fresh, time-ordered sub-folder of `base`; earlier versions are left untouched."""
+    import time
+
+    return f"{base}/v{time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, base: str, marker: str) -> str | None:
+    """The newest version folder of `base` whose `marker` entry exists (a finished write)."""
+    for name in reversed(list_dir(spark, base)):
+        if name.startswith("v") and path_exists(spark, f"{base}/{name}/{marker}"):
+            return f"{base}/{name}"
+    return None
+
+
 def dir_is_empty(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

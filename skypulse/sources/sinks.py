@@ -67,10 +67,12 @@ def write_batch_folder(batch: DataFrame, batch_id: int, path: str, preview_rows:
     """
     batch = batch.persist()
     try:
+        if batch.isEmpty():
+            return
         if preview_rows:
             batch.show(preview_rows, truncate=False)
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+        # Replaces only this batch number's folder, which this query wrote if the batch ran before.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
     finally:
         batch.unpersist()
 

@@ -238,3 +238,41 @@ def test_late_rows_match_a_brute_force(spark, sf_small):
         if pd.notna(rec.event_time) and (pd.isna(newest) or rec.event_time > newest):
             newest = rec.event_time
     assert got == want
+
+
+def test_buffer_state_carries_across_batches():
+    import pandas as pd
+
+    from skypulse.streaming.state import CARRIED, buffer_function
+
+    class FakeState:
+        exists = False
+        value = None
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+    def readings(count, first_offset, first_second):
+        times = pd.Timestamp("2026-03-01") + pd.to_timedelta(np.arange(first_second, first_second + count), unit="s")
+        data = {"kafka_partition": np.zeros(count, dtype=np.int32),
+                "kafka_offset": np.arange(first_offset, first_offset + count), "kafka_ts": times,
+                "city": ["A"] * count, "timestamp": ["t"] * count, "event_time": times,
+                "month": np.full(count, 3, dtype=np.int32), "hour": np.full(count, 1, dtype=np.int32)}
+        for c in ["latitude", "longitude", "temperature", "humidity", "pressure", "wind_speed", "cloud"]:
+            data[c] = np.arange(first_offset, first_offset + count, dtype=float)
+        return pd.DataFrame(data)[[c for c, _ in CARRIED]]
+
+    update, state = buffer_function(10), FakeState()
+    fills, sizes = [], []
+    for count, first in ((3, 0), (5, 3), (4, 8), (2, 12)):
+        for out in update(("A",), iter([readings(count, first, first)]), state):
+            fills += out["fill"].tolist()
+            sizes += [len(x) // 9 for x in out["flat_sequence"]]
+    assert fills == [min(i, 10) for i in range(1, 15)]
+    assert sizes == fills
+    # A replayed message is skipped.
+    assert list(update(("A",), iter([readings(1, 13, 13)]), state)) == []
