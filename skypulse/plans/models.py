@@ -18,7 +18,7 @@ from skypulse.operators import trees as T
 from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_positions, with_time_chunks
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
-from skypulse.session import latest_version, new_version, read_table, work_path
+from skypulse.session import latest_version, new_version, read_table, spread_rows, work_path
 
 PARAMS_TABLE = "forecast_params"
 
@@ -34,9 +34,10 @@ def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder, so iterative work and lost
-    executors do not recompute the input."""
-    return df.checkpoint(eager=True)
+    """Spread rows over the cluster's cores and cut lineage with a reliable checkpoint in the
+    shared folder, so iterative training uses every core and lost executors do not recompute
+    the input."""
+    return spread_rows(df).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -124,11 +124,13 @@ def dir_is_empty(spark: SparkSession, path: str) -> bool:
     )
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Round-robin rows over at least as many partitions as the cluster has cores.
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's shuffle width (at least one partition per core).
 
-    Adaptive execution merges small shuffle outputs into few partitions, which is right for
-    JVM operators but leaves a CPU-heavy Python stage (model scoring) on a few cores.
+    A small input (one file) or adaptive execution merging small shuffle outputs can leave a
+    CPU-heavy stage (Python scoring, tree training) on a few cores. An explicit partition count
+    is kept by adaptive execution, and it follows `spark.sql.shuffle.partitions`, the width a
+    cluster sizes for its data.
     """
     spark = df.sparkSession
     target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
