@@ -30,6 +30,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table with safe column names and `observed_at` parsed from `last_updated` (UTC)."""
     return history(spark, data_dir)
 
 
@@ -71,22 +72,27 @@ def _complete(df: DataFrame, cols) -> DataFrame:
 
 
 def forest_training_rows(spark: SparkSession, data_dir: str, wind_factor: float = 1.0) -> DataFrame:
+    """First-generation training rows: five measurements under stream names and the PM2.5 label, complete rows only."""
     return forest_rows(history(spark, data_dir), wind_factor)
 
 
 def boosted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-generation training rows: position, month, hour, five measurements and the label, complete rows only."""
     return boosted_rows(history(spark, data_dir))
 
 
 def wind_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Row counts of wind speed in equal-width bins between its minimum and maximum, empty bins included."""
     return R.equal_width_histogram(history(spark, data_dir), "wind_kph", bins)
 
 
 def temperature_density_grid(spark: SparkSession, data_dir: str, cell_deg: float = 10) -> DataFrame:
+    """Rows, sum and mean of temperature per `cell_deg`-degree grid cell."""
     return R.density_grid(history(spark, data_dir), "latitude", "longitude", "temperature_celsius", cell_deg)
 
 
 def feels_like_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and felt temperature of every row with both, with humidity and the gap between them."""
     h = history(spark, data_dir)
     return h.filter(F.col("temperature_celsius").isNotNull() & F.col("feels_like_celsius").isNotNull()).select(
         "temperature_celsius", "feels_like_celsius", "humidity",
@@ -127,12 +133,14 @@ def ordered_readings(spark: SparkSession, data_dir: str, chunk_rows: int = 100_0
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (month, hour) of the observation time, the unparsable pair included."""
     h = history(spark, data_dir)
     return h.groupBy(F.month("observed_at").cast("int").alias("month"),
                      F.hour("observed_at").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: rows, distinct countries, mean temperature and mean PM2.5 to one decimal (half to even)."""
     h = history(spark, data_dir)
     return h.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -143,23 +151,28 @@ def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hottest_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the highest mean temperature, ranked."""
     return R.top_k_means(history(spark, data_dir), "country", "temperature_celsius", k, True, "mean_temperature")
 
 
 def coldest_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the lowest mean temperature, ranked; countries without a mean are left out."""
     return R.top_k_means(history(spark, data_dir), "country", "temperature_celsius", k, False, "mean_temperature")
 
 
 def pollution_hotspots(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The k location names with the highest mean PM2.5, ranked."""
     return R.top_k_means(history(spark, data_dir), "location_name", "air_quality_pm2_5", k, True, "mean_pm2_5")
 
 
 def top_conditions(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The k most frequent condition texts with counts and their share of those k."""
     top = R.top_k_shares(history(spark, data_dir), "condition_text", k)
     return top.select("rank", F.col("condition_text").alias("condition"), "count", "share")
 
 
 def most_frequent_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the most rows, ranked."""
     return R.top_k_counts(history(spark, data_dir), "country", k)
 
 
@@ -168,26 +181,31 @@ def _top_country_rows(h: DataFrame, k: int) -> DataFrame:
 
 
 def top_country_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every row of the k most frequent countries."""
     return _top_country_rows(history(spark, data_dir), k).select(
         "country", "location_name", "last_updated", "temperature_celsius", "humidity", "uv_index",
         "air_quality_pm2_5")
 
 
 def uv_box_stats(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Exact UV index quartiles, 1.5 IQR whiskers and outlier counts for each of the k most frequent countries."""
     rows = _top_country_rows(history(spark, data_dir), k)
     return R.exact_box_stats(rows, "country", "uv_index")
 
 
 def uv_box_stats_approx(spark: SparkSession, data_dir: str, k: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """UV index quartiles per top country from mergeable sketches, for tables too large for exact order statistics."""
     rows = _top_country_rows(history(spark, data_dir), k)
     return R.approx_quartiles(rows, "country", "uv_index", accuracy)
 
 
 def humidity_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct humidity value with its right-closed humidity zone."""
     return R.zone_counts(history(spark, data_dir), "humidity")
 
 
 def visibility_by_humidity_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four humidity zones in order with rows and mean visibility (null for an empty zone)."""
     return R.mean_by_zone(history(spark, data_dir), "humidity", "visibility_km")
 
 

@@ -26,30 +26,45 @@ def scored_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_for_city(spark: SparkSession, data_dir: str, city: str = L.ALL) -> DataFrame:
+    """The lake rows of one city (exact text), or every row for the selection `All`."""
     return L.filter_city(scored_lake(spark, data_dir), city)
 
 
 def recent_readings(spark: SparkSession, data_dir: str, horizon="60 seconds") -> DataFrame:
+    """Lake rows at or after the lake's newest event minus `horizon` (inclusive); rows without a time
+    are dropped.
+    """
     return L.filter_recent(scored_lake(spark, data_dir), horizon)
 
 
 def pm25_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct cities per PM2.5 band (good below 15, moderate below 35, unhealthy from 35;
+    null for a missing value).
+    """
     return L.pm25_band_counts(scored_lake(spark, data_dir))
 
 
 def buffer_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per status text of the sequence lake, with its fill level (1-9 warm-up, 10 active) and rows
+    predicting exactly 0.0.
+    """
     return L.buffer_status_counts(scored_lake(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per lake row, the sample deviation of temperature over it and the n-1 rows before it in its
+    city, with the anomaly flag.
+    """
     return L.rolling_volatility(scored_lake(spark, data_dir), n=n).select(*VOL_COLUMNS)
 
 
 def stream_telemetry(spark: SparkSession, data_dir: str, horizon="60 seconds") -> DataFrame:
+    """One row: total lake rows, the newest event time and the rows within `horizon` of it."""
     return L.stream_telemetry(scored_lake(spark, data_dir), horizon)
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities present in the lake, exact text, sorted by code point; the report's city selector."""
     return L.distinct_keys(scored_lake(spark, data_dir))
 
 
@@ -58,14 +73,23 @@ def _latest(lake: DataFrame) -> DataFrame:
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's latest state: the newest event time and, per column, its last non-null value in lake
+    order.
+    """
     return _latest(scored_lake(spark, data_dir))
 
 
 def snapshot_gauges(spark: SparkSession, data_dir: str, city: str = L.ALL) -> DataFrame:
+    """Gauge values: means over the selected cities of their latest temperature, PM2.5, humidity and
+    volatility.
+    """
     return L.snapshot_gauges(_latest(scored_lake(spark, data_dir)), city)
 
 
 def anomaly_status(spark: SparkSession, data_dir: str, horizon="2 minutes") -> DataFrame:
+    """One-line alert: cities with an unstable reading in the last `horizon`, in order of first flag,
+    and the overall status.
+    """
     lake = scored_lake(spark, data_dir)
     return L.anomaly_status(L.rolling_volatility(lake), horizon, anchor_of=lake)
 
@@ -81,27 +105,41 @@ def recent_unstable_cities(spark: SparkSession, data_dir: str, horizon="2 minute
 
 
 def buffer_status_summary(spark: SparkSession, data_dir: str, city: str = L.ALL) -> DataFrame:
+    """The selected city's model warm-up status, or `Mixed` when the selection holds more or fewer than
+    one city.
+    """
     return L.buffer_status_summary(_latest(scored_lake(spark, data_dir)), city)
 
 
 def latest_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n newest lake rows of all cities, ranked newest first, for the live event log."""
     return L.latest_events(scored_lake(spark, data_dir), n)
 
 
 def trend_tail(spark: SparkSession, data_dir: str, city: str = L.ALL, n: int = 300) -> DataFrame:
+    """The last n rows of the selection in lake order, numbered oldest first, behind the PM2.5 and
+    volatility trends.
+    """
     return L.trend_tail(L.rolling_volatility(scored_lake(spark, data_dir)), city, n)
 
 
 def latest_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's latest PM2.5 placed at its station's coordinates (smallest station id per name; (0,
+    0) when unknown).
+    """
     stations = read_table(spark, data_dir, "stations")
     return L.latest_with_coordinates(_latest(scored_lake(spark, data_dir)), stations)
 
 
 def map_point_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live map points: latest position and a marker weight of 25 when unstable, else latest PM2.5 plus 5."""
     return L.map_points(_latest(scored_lake(spark, data_dir)))
 
 
 def formatted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live header as display text: separated total, newest time of day, recent count and one-
+    decimal means.
+    """
     lake = scored_lake(spark, data_dir)
     return L.formatted_metrics(L.stream_telemetry(lake), L.snapshot_gauges(_latest(lake)))
 

@@ -45,6 +45,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, data_dir: str):
+    """Train the first-generation forest on all complete history rows and save a new version of it."""
     rows = _checkpointed(forest_rows(history(spark, data_dir)))
     model = T.train_random_forest(rows, FOREST_FEATURES)
     T.save_model(model, new_version(spark, model_dir(spark, data_dir, "forest")))
@@ -52,6 +53,7 @@ def fit_forest(spark: SparkSession, data_dir: str):
 
 
 def fit_boosted(spark: SparkSession, data_dir: str):
+    """Train the second-generation boosted trees on all complete history rows and save a new version."""
     rows = _checkpointed(boosted_rows(history(spark, data_dir)))
     model = T.train_gbt(rows, BOOSTED_FEATURES)
     T.save_model(model, new_version(spark, model_dir(spark, data_dir, "boosted")))
@@ -67,6 +69,7 @@ def saved_forest(spark: SparkSession, data_dir: str):
 
 
 def saved_boosted(spark: SparkSession, data_dir: str):
+    """The newest saved boosted model for this data set, training one first if none exists."""
     base = model_dir(spark, data_dir, "boosted")
     if latest_version(spark, base, "metadata") is None:
         fit_boosted(spark, data_dir)
@@ -186,10 +189,14 @@ def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of ten consecutive complete history rows of a location, labelled with the next row's
+    PM2.5.
+    """
     return history_sequences(history(spark, data_dir))
 
 
 def stored_scaler(spark: SparkSession, data_dir: str):
+    """The stored sequence network's parameters and scaler statistics, from the parameter table."""
     theta, mean, std = lstm.params_from_table(read_table(spark, data_dir, PARAMS_TABLE))
     return theta, mean, std
 
@@ -203,6 +210,7 @@ def scale_sequence_column(seq_col: str, mean, std) -> F.Column:
 
 
 def scale_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences standardised with the stored scaler, as the live job scales its buffers."""
     _, mean, std = stored_scaler(spark, data_dir)
     seqs = training_sequences(spark, data_dir)
     return seqs.select("location_name", "start_position",
@@ -210,6 +218,7 @@ def scale_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored network's forecast for every history training sequence, with its error against the label."""
     theta, _, _ = stored_scaler(spark, data_dir)
     scaled = scale_sequences(spark, data_dir)
     scored = lstm.score_frames(scaled, theta, "scaled", "forecast")
@@ -245,10 +254,12 @@ def _trained(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sequence network on scaled history sequences; returns the stored parameter table."""
     return spark.read.parquet(f"{fit_sequence_model(spark, data_dir)}/params")
 
 
 def sequence_training_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch mean batch loss of the newest training run (training first if there is none)."""
     return spark.read.parquet(f"{_trained(spark, data_dir)}/losses")
 
 

@@ -42,6 +42,7 @@ def read_topic_messages(spark: SparkSession, data_dir: str, topics=None) -> Data
 
 
 def append_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the scored rows into a Parquet lake with a checkpoint and read the lake back."""
     use_utc(spark)
     run = _run_dir(spark, "append_lake")
     src = J.lake_stream(spark, table_path(data_dir, LAKE_TABLE))
@@ -50,6 +51,7 @@ def append_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idempotent_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the scored rows into one folder per micro-batch and read them back with the batch number."""
     use_utc(spark)
     run = _run_dir(spark, "batch_append")
     src = J.lake_stream(spark, table_path(data_dir, LAKE_TABLE))
@@ -58,6 +60,7 @@ def idempotent_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_buffer_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Keep each city's last ten complete readings in stream state and emit the sequence ending at every reading."""
     use_utc(spark)
     run = _run_dir(spark, "keyed_buffer")
     src = J.messages_stream(spark, source or table_path(data_dir, MESSAGES_TABLE), "v3", dedupe=False)
@@ -66,6 +69,7 @@ def keyed_buffer_stream(spark: SparkSession, data_dir: str, source: str | None =
 
 
 def sequence_model(spark: SparkSession, data_dir: str):
+    """The sequence network's parameters and scaler from the parameter table."""
     return lstm.params_from_table(read_table(spark, data_dir, PARAMS_TABLE))
 
 
@@ -171,6 +175,7 @@ def resume_window_query(spark: SparkSession, source: str, windows: str, checkpoi
 
 
 def read_final_windows(spark: SparkSession, windows: str) -> DataFrame:
+    """The newest version of every window of a restartable window summary."""
     cols = ["window_start", "window_end", "city", "avg_temp", "temp_volatility", "events_processed", "is_anomaly"]
     return _final(spark, windows, cols)
 
