@@ -276,3 +276,26 @@ def test_buffer_state_carries_across_batches():
     assert sizes == fills
     # A replayed message is skipped.
     assert list(update(("A",), iter([readings(1, 13, 13)]), state)) == []
+
+
+def test_window_summary_stream_matches_a_brute_force(spark, sf_small, scratch_dir):
+    from skypulse.session import table_path
+
+    streams.resume_window_query(spark, table_path(sf_small, "weather_messages"), f"{scratch_dir}/w", f"{scratch_dir}/c")
+    got = {(r.window_start, r.city): r for r in streams.read_final_windows(spark, f"{scratch_dir}/w").collect()}
+    parsed = feed.parse_messages_v2(spark, sf_small).toPandas()
+    parsed = parsed[parsed["event_time"].notna() & parsed["temperature"].notna()]
+    groups = {}
+    for start, city, temp in zip(parsed["event_time"].dt.floor("5min"), parsed["city"], parsed["temperature"]):
+        groups.setdefault((start.to_pydatetime(), city if isinstance(city, str) else None), []).append(float(temp))
+    want = {}
+    for key, temps in groups.items():
+        temps = np.array(temps)
+        sd = float(np.std(temps, ddof=1)) if len(temps) > 1 else 0.0
+        want[key] = (len(temps), float(temps.mean()), sd)
+    assert got.keys() == want.keys()
+    for key, (n, mean, sd) in want.items():
+        row = got[key]
+        assert row.events_processed == n
+        assert abs(row.avg_temp - mean) < 1e-9 and abs(row.temp_volatility - sd) < 1e-9
+        assert row.is_anomaly == (round(sd, 9) > 1.0)
