@@ -22,6 +22,7 @@ def _messages(spark, payloads):
 
 
 def test_parse_keeps_good_fields_and_nulls_bad_ones(spark):
+    # Made-up payloads, including broken ones.
     good = json.dumps({"city": " Köln ", "temperature": 1013, "pressure": 1012.5, "cloud": "x",
                        "timestamp": "2024-01-01T05:30:00.123456+05:30", "extra": 1}).encode()
     payloads = [good, b"{bad", b"[]", b"null", b'{"city": "A", "temperature": NaN}',
