@@ -77,3 +77,10 @@ def test_stream_landings_match_reference_sql(spark, sf_tiny):
     con = duck(sf_tiny)
     assert_same_rows(streams.read_topic_messages(spark, sf_tiny), con, SS.READ_TOPIC_MESSAGES_SQL)
     assert_same_rows(streams.append_lake_stream(spark, sf_tiny), con, SS.APPEND_LAKE_STREAM_SQL)
+
+
+def test_training_sequences_match_reference_sql(spark, sf_small):
+    from skypulse.plans import models
+    from skypulse.plans import models_sql as MS
+
+    assert_same_rows(models.training_sequences(spark, sf_small), duck(sf_small), MS.TRAINING_SEQUENCES_SQL)
