@@ -31,3 +31,43 @@ n AS (
 SELECT location_name, (pos - 10)::INT AS start_position, features, label::DOUBLE AS label
 FROM n WHERE len(features) = 10
 """
+
+# Mean and population deviation of the nine features over complete history rows.
+FIT_FEATURE_SCALER_SQL = _HIST + """,
+r AS (
+  SELECT latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, month(observed_at)::DOUBLE AS month,
+         hour(observed_at)::DOUBLE AS hour, temperature_celsius::DOUBLE AS temperature, humidity::DOUBLE AS humidity,
+         pressure_mb::DOUBLE AS pressure, wind_kph::DOUBLE AS wind_speed, cloud::DOUBLE AS cloud,
+         air_quality_pm2_5::DOUBLE AS label
+  FROM hist
+),
+k AS (
+  SELECT * FROM r
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND month IS NOT NULL AND hour IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+    AND humidity IS NOT NULL AND pressure IS NOT NULL AND NOT isnan(pressure)
+    AND wind_speed IS NOT NULL AND NOT isnan(wind_speed) AND cloud IS NOT NULL
+    AND label IS NOT NULL AND NOT isnan(label)
+)
+SELECT 'latitude' AS feature, 1 AS position, avg(latitude) AS mean, stddev_pop(latitude) AS std FROM k
+UNION ALL SELECT 'longitude', 2, avg(longitude), stddev_pop(longitude) FROM k
+UNION ALL SELECT 'month', 3, avg(month), stddev_pop(month) FROM k
+UNION ALL SELECT 'hour', 4, avg(hour), stddev_pop(hour) FROM k
+UNION ALL SELECT 'temperature', 5, avg(temperature), stddev_pop(temperature) FROM k
+UNION ALL SELECT 'humidity', 6, avg(humidity), stddev_pop(humidity) FROM k
+UNION ALL SELECT 'pressure', 7, avg(pressure), stddev_pop(pressure) FROM k
+UNION ALL SELECT 'wind_speed', 8, avg(wind_speed), stddev_pop(wind_speed) FROM k
+UNION ALL SELECT 'cloud', 9, avg(cloud), stddev_pop(cloud) FROM k
+"""
+
+# Training sequences scaled with the stored scaler statistics (a zero deviation counts as one).
+SCALE_SEQUENCES_SQL = "WITH seqs AS (" + TRAINING_SEQUENCES_SQL + """),
+m AS (SELECT list(value ORDER BY row_idx) AS mean FROM forecast_params WHERE tensor = 'scaler_mean'),
+s AS (SELECT list(CASE WHEN value = 0 THEN 1.0 ELSE value END ORDER BY row_idx) AS std
+      FROM forecast_params WHERE tensor = 'scaler_std')
+SELECT location_name, start_position,
+       list_transform(features, lambda step: list_transform(range(1, 10),
+                                                             lambda j: (step[j] - m.mean[j]) / s.std[j])) AS scaled,
+       label
+FROM seqs, m, s
+"""

@@ -84,3 +84,12 @@ def test_training_sequences_match_reference_sql(spark, sf_small):
     from skypulse.plans import models_sql as MS
 
     assert_same_rows(models.training_sequences(spark, sf_small), duck(sf_small), MS.TRAINING_SEQUENCES_SQL)
+
+
+def test_scaler_and_scaled_sequences_match_reference_sql(spark, sf_small):
+    from skypulse.plans import models
+    from skypulse.plans import models_sql as MS
+
+    con = duck(sf_small)
+    assert_same_rows(models.fit_feature_scaler(spark, sf_small), con, MS.FIT_FEATURE_SCALER_SQL)
+    assert_same_rows(models.scale_sequences(spark, sf_small), con, MS.SCALE_SEQUENCES_SQL)
