@@ -93,3 +93,10 @@ def test_scaler_and_scaled_sequences_match_reference_sql(spark, sf_small):
     con = duck(sf_small)
     assert_same_rows(models.fit_feature_scaler(spark, sf_small), con, MS.FIT_FEATURE_SCALER_SQL)
     assert_same_rows(models.scale_sequences(spark, sf_small), con, MS.SCALE_SEQUENCES_SQL)
+
+
+def test_flattened_payloads_match_reference_sql(spark, sf_small):
+    from skypulse.plans import feed
+    from skypulse.plans.feed_sql import FLATTEN_API_PAYLOADS_SQL
+
+    assert_same_rows(feed.flatten_api_payloads(spark, sf_small), duck(sf_small), FLATTEN_API_PAYLOADS_SQL)
