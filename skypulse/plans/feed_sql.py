@@ -23,3 +23,46 @@ SELECT fetch_id, city,
        hour(timezone('UTC', fetched_at))::INT AS hour
 FROM f
 """
+
+# Decoding topic messages: one row per message key; text that is not UTF-8 or not a JSON object
+# nulls every payload field; a field of the wrong JSON type is null on its own; event time is
+# ISO-8601 with an offset or Z, in UTC.
+_STRING = "CASE WHEN json_type(js, '$.{f}') = 'VARCHAR' THEN json_extract_string(js, '$.{f}') END AS {f}"
+_DOUBLE = ("CASE WHEN json_type(js, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+           "THEN json_extract_string(js, '$.{f}')::DOUBLE END AS {f}")
+_INT = ("CASE WHEN json_type(js, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+        "THEN TRY_CAST(json_extract_string(js, '$.{f}') AS INTEGER) END AS {f}")
+_EVENT_TIME = r"""CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+              THEN timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) END AS event_time"""
+
+
+def _parse_sql(topic: str, fields, keep) -> str:
+    kinds = {"s": _STRING, "d": _DOUBLE, "i": _INT}
+    cols = ",\n    ".join(kinds[k].format(f=f) for f, k in fields)
+    names = ", ".join(f for f, _ in fields)
+    return f"""
+WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM weather_messages
+           WHERE topic = '{topic}'),
+t AS (SELECT kafka_partition, kafka_offset, kafka_ts, try(decode(value)) AS txt FROM m),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                     THEN txt::JSON END AS js FROM t),
+p AS (
+  SELECT {', '.join(keep)},
+    {cols}
+  FROM j
+)
+SELECT {', '.join(keep)}, {names}, {_EVENT_TIME} FROM p
+"""
+
+
+PARSE_MESSAGES_V1_SQL = _parse_sql("readings_v1", [
+    ("city", "s"), ("temperature", "d"), ("humidity", "d"), ("pressure", "i"), ("wind_speed", "d"),
+    ("cloud", "i"), ("weather", "s"), ("timestamp", "s")], ["kafka_partition", "kafka_offset"])
+PARSE_MESSAGES_V2_SQL = _parse_sql("readings_v2", [
+    ("city", "s"), ("latitude", "d"), ("longitude", "d"), ("temperature", "d"), ("humidity", "d"),
+    ("pressure", "i"), ("wind_speed", "d"), ("cloud", "i"), ("weather", "s"), ("timestamp", "s"),
+    ("month", "i"), ("hour", "i")], ["kafka_partition", "kafka_offset"])
+PARSE_MESSAGES_V3_SQL = _parse_sql("readings_v3", [
+    ("city", "s"), ("latitude", "d"), ("longitude", "d"), ("temperature", "d"), ("humidity", "d"),
+    ("pressure", "d"), ("wind_speed", "d"), ("cloud", "d"), ("weather", "s"), ("timestamp", "s"),
+    ("month", "i"), ("hour", "i")], ["kafka_partition", "kafka_offset", "kafka_ts"])

@@ -100,3 +100,13 @@ def test_flattened_payloads_match_reference_sql(spark, sf_small):
     from skypulse.plans.feed_sql import FLATTEN_API_PAYLOADS_SQL
 
     assert_same_rows(feed.flatten_api_payloads(spark, sf_small), duck(sf_small), FLATTEN_API_PAYLOADS_SQL)
+
+
+def test_message_decoding_matches_reference_sql(spark, sf_small):
+    from skypulse.plans import feed
+    from skypulse.plans import feed_sql as FS
+
+    con = duck(sf_small)
+    assert_same_rows(feed.parse_messages_v1(spark, sf_small), con, FS.PARSE_MESSAGES_V1_SQL)
+    assert_same_rows(feed.parse_messages_v2(spark, sf_small), con, FS.PARSE_MESSAGES_V2_SQL)
+    assert_same_rows(feed.parse_messages_v3(spark, sf_small), con, FS.PARSE_MESSAGES_V3_SQL)
