@@ -66,3 +66,35 @@ PARSE_MESSAGES_V3_SQL = _parse_sql("readings_v3", [
     ("city", "s"), ("latitude", "d"), ("longitude", "d"), ("temperature", "d"), ("humidity", "d"),
     ("pressure", "d"), ("wind_speed", "d"), ("cloud", "d"), ("weather", "s"), ("timestamp", "s"),
     ("month", "i"), ("hour", "i")], ["kafka_partition", "kafka_offset", "kafka_ts"])
+
+_READING_ORDER = "event_time, kafka_ts, kafka_partition, kafka_offset"
+
+# Per city of the live feed: readings, readings flagged by the five-reading volatility rule and
+# the largest volatility.
+VOLATILITY_FLAGS_SQL = f"""
+WITH parsed AS ({PARSE_MESSAGES_V3_SQL}),
+r AS (SELECT *, CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS t FROM parsed
+      WHERE city IS NOT NULL AND event_time IS NOT NULL),
+v AS (SELECT city, CASE WHEN count(t) OVER w >= 2 THEN stddev_samp(t) OVER w ELSE 0.0 END AS vol FROM r
+      WINDOW w AS (PARTITION BY city ORDER BY {_READING_ORDER} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT city, count(*)::BIGINT AS readings, count(*) FILTER (WHERE round(vol, 9) > 1.0)::BIGINT AS flagged,
+       max(vol) AS max_volatility
+FROM v GROUP BY city
+"""
+
+# For every complete reading, the up to ten complete readings of its city ending at it.
+TRAILING_SEQUENCES_SQL = f"""
+WITH parsed AS ({PARSE_MESSAGES_V3_SQL}),
+c AS (SELECT * FROM parsed
+      WHERE city IS NOT NULL AND event_time IS NOT NULL AND month IS NOT NULL AND hour IS NOT NULL
+        AND latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+        AND temperature IS NOT NULL AND NOT isnan(temperature) AND humidity IS NOT NULL AND NOT isnan(humidity)
+        AND pressure IS NOT NULL AND NOT isnan(pressure) AND wind_speed IS NOT NULL AND NOT isnan(wind_speed)
+        AND cloud IS NOT NULL AND NOT isnan(cloud)),
+n AS (SELECT kafka_partition, kafka_offset, city,
+             list([latitude, longitude, month::DOUBLE, hour::DOUBLE, temperature, humidity, pressure, wind_speed,
+                   cloud]) OVER (PARTITION BY city ORDER BY {_READING_ORDER}
+                                 ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sequence
+      FROM c)
+SELECT kafka_partition, kafka_offset, city, len(sequence)::INT AS fill, sequence FROM n
+"""

@@ -110,3 +110,13 @@ def test_message_decoding_matches_reference_sql(spark, sf_small):
     assert_same_rows(feed.parse_messages_v1(spark, sf_small), con, FS.PARSE_MESSAGES_V1_SQL)
     assert_same_rows(feed.parse_messages_v2(spark, sf_small), con, FS.PARSE_MESSAGES_V2_SQL)
     assert_same_rows(feed.parse_messages_v3(spark, sf_small), con, FS.PARSE_MESSAGES_V3_SQL)
+
+
+def test_feed_windows_match_reference_sql(spark, sf_small):
+    from skypulse.plans import feed, streams
+    from skypulse.plans import feed_sql as FS
+
+    con = duck(sf_small)
+    assert_same_rows(feed.volatility_flags(spark, sf_small), con, FS.VOLATILITY_FLAGS_SQL)
+    assert_same_rows(feed.trailing_sequences(spark, sf_small), con, FS.TRAILING_SEQUENCES_SQL)
+    assert_same_rows(streams.keyed_buffer_stream(spark, sf_small), con, FS.TRAILING_SEQUENCES_SQL)
