@@ -147,3 +147,17 @@ SELECT l.city,
        l.predicted_pm2_5, l.predicted_pm2_5 AS weight
 FROM latest l LEFT JOIN st ON st.city = l.city
 """
+
+# The live header as text: separated total, newest time of day, recent count, one-decimal means.
+FORMATTED_METRICS_SQL = "WITH " + _LATEST + """,
+t AS (SELECT count(*) AS total, max(event_time) AS newest,
+             count(*) FILTER (WHERE event_time >= (SELECT max(event_time) FROM lake) - INTERVAL 60 SECOND) AS recent
+      FROM lake),
+g AS (SELECT avg(temperature) AS temp, avg(predicted_pm2_5) AS pm FROM latest)
+SELECT format('{:,}', t.total) AS total_events,
+       coalesce(strftime(t.newest, '%H:%M:%S'), 'N/A') AS latest_time,
+       t.recent::VARCHAR AS recent_events,
+       coalesce(printf('%.1f', round_even(g.temp, 1)), 'N/A') AS avg_temperature,
+       coalesce(printf('%.1f', round_even(g.pm, 1)), 'N/A') AS avg_pm2_5
+FROM t, g
+"""

@@ -120,3 +120,15 @@ def test_feed_windows_match_reference_sql(spark, sf_small):
     assert_same_rows(feed.volatility_flags(spark, sf_small), con, FS.VOLATILITY_FLAGS_SQL)
     assert_same_rows(feed.trailing_sequences(spark, sf_small), con, FS.TRAILING_SEQUENCES_SQL)
     assert_same_rows(streams.keyed_buffer_stream(spark, sf_small), con, FS.TRAILING_SEQUENCES_SQL)
+
+
+def test_window_summary_and_header_match_reference_sql(spark, sf_small, scratch_dir):
+    from skypulse.plans import live_reports, streams
+    from skypulse.plans import live_reports_sql as LS2
+    from skypulse.plans import streams_sql as SS
+    from skypulse.session import table_path
+
+    con = duck(sf_small)
+    streams.resume_window_query(spark, table_path(sf_small, "weather_messages"), f"{scratch_dir}/w", f"{scratch_dir}/c")
+    assert_same_rows(streams.read_final_windows(spark, f"{scratch_dir}/w"), con, SS.RESUME_WINDOW_STREAM_SQL)
+    assert_same_rows(live_reports.formatted_metrics(spark, sf_small), con, LS2.FORMATTED_METRICS_SQL)
