@@ -161,3 +161,19 @@ SELECT format('{:,}', t.total) AS total_events,
        coalesce(printf('%.1f', round_even(g.pm, 1)), 'N/A') AS avg_pm2_5
 FROM t, g
 """
+
+# The one-row live status for the selection All: telemetry, gauges, alert and model status.
+LIVE_STATUS_REPORT_SQL = "WITH " + _LATEST + """,
+t AS (SELECT count(*)::BIGINT AS total_events, max(event_time) AS latest_event,
+             count(*) FILTER (WHERE event_time >= (SELECT max(event_time) FROM lake) - INTERVAL 60 SECOND)::BIGINT
+               AS recent_events FROM lake),
+g AS (SELECT avg(temperature) AS avg_temperature, avg(predicted_pm2_5) AS avg_pm2_5, avg(humidity) AS avg_humidity,
+             avg(temp_volatility) AS avg_volatility, avg(temp_volatility) - 0.5 AS volatility_delta FROM latest),
+f AS (SELECT city, min(event_time) AS first_flagged FROM vol
+      WHERE is_anomaly AND event_time >= (SELECT max(event_time) FROM lake) - INTERVAL 2 MINUTE GROUP BY city),
+a AS (SELECT CASE WHEN count(*) > 0 THEN 'ANOMALY DETECTED' ELSE 'GOOD' END AS status,
+             coalesce(string_agg(city, ', ' ORDER BY first_flagged, city), '') AS cities FROM f),
+b AS (SELECT CASE WHEN count(*) = 1 THEN max(buffer_status) ELSE 'Mixed' END AS summary FROM latest)
+SELECT t.*, g.*, a.*, b.summary, coalesce(contains(b.summary, 'Buffering'), false) AS warming_up
+FROM t, g, a, b
+"""

@@ -49,6 +49,7 @@ LIVE_CASES = [
     (L.trend_tail, LS.TREND_TAIL_SQL),
     (L.map_point_weights, LS.MAP_POINT_WEIGHTS_SQL),
     (L.latest_with_coordinates, LS.LATEST_WITH_COORDINATES_SQL),
+    (L.live_status_report, LS.LIVE_STATUS_REPORT_SQL),
 ]
 
 
