@@ -234,3 +234,39 @@ def dedupe_by_event_time(rows: DataFrame, ts: str = "event_time", watermark: str
     event time, so state for a key is dropped once the watermark passes it."""
     return with_lateness(rows, ts, watermark).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Production entry points: the topic as source, the jobs' own triggers
+
+
+def live_sequence_job(spark: SparkSession, servers: str, params_path: str, lake: str, checkpoint: str,
+                      topic: str = TOPICS["v3"], max_offsets_per_trigger: int | None = 100_000,
+                      trigger: str = "15 seconds") -> StreamingQuery:
+    """Third-generation live job: buffer each city's readings from the topic, forecast with the
+    stored sequence network and append every 15 seconds to the lake, with a preview per batch.
+    `max_offsets_per_trigger` bounds a micro-batch and so what one busy city brings into a task."""
+    from skypulse.sources.messages import read_topic_stream
+
+    theta, mean, std = lstm.params_from_table(spark.read.parquet(params_path))
+    src = read_topic_stream(spark, servers, [topic], max_offsets_per_trigger=max_offsets_per_trigger)
+    return sequence_scoring_query(src, theta, mean, std, lake, checkpoint, trigger=trigger, preview_rows=20)
+
+
+def live_tree_jobs(spark: SparkSession, servers: str, model_path: str, lake: str, windows: str, checkpoint: str,
+                   generation: str = "v2", max_offsets_per_trigger: int | None = 100_000) -> list[StreamingQuery]:
+    """First- or second-generation live jobs from one topic: scored rows appended to the lake
+    every 10 seconds and the 5-minute window summary updated every 15 seconds, each with its own
+    checkpoint. One event-time watermark serves copy removal and the windows."""
+    from pyspark.ml import PipelineModel
+
+    from skypulse.sources.messages import read_topic_stream
+
+    model = PipelineModel.load(model_path)
+    src = read_topic_stream(spark, servers, [TOPICS[generation]], max_offsets_per_trigger=max_offsets_per_trigger)
+    scored = (forest_scored if generation == "v1" else boosted_scored)(src, model, dedupe_on_event_time=True)
+    summary = window_averages(scored, watermark=None) if generation == "v1" else window_volatility(scored, watermark=None)
+    return [
+        append_lake(scored, lake, f"{checkpoint}/lake", trigger="10 seconds"),
+        window_summary_sink(summary, windows, f"{checkpoint}/windows", trigger="15 seconds", preview_rows=20),
+    ]
