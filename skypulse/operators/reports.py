@@ -125,7 +125,8 @@ def exact_box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         quart = quart.withColumn(name, lo + frac * (hi - lo))
     quart = quart.select(key, "n", "q1", "median", "q3").withColumn("iqr", F.col("q3") - F.col("q1"))
-    quart = quart.withColumn("_lf", F.col("q1") - 1.5 * F.col("iqr")).withColumn("_hf", F.col("q3") + 1.5 * F.col("iqr"))
+    quart = quart.withColumn("_lf", F.col("q1") - 1.5 * F.col("iqr")) \
+        .withColumn("_hf", F.col("q3") + 1.5 * F.col("iqr"))
     joined = dv.join(quart, on=key)
     inside = (F.col(value) >= F.col("_lf")) & (F.col(value) <= F.col("_hf"))
     return joined.groupBy(key).agg(

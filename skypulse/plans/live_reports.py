@@ -144,7 +144,8 @@ def formatted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.formatted_metrics(L.stream_telemetry(lake), L.snapshot_gauges(_latest(lake)))
 
 
-def live_status_report(spark: SparkSession, data_dir: str, city: str = L.ALL, lake_path: str | None = None) -> DataFrame:
+def live_status_report(spark: SparkSession, data_dir: str, city: str = L.ALL,
+                       lake_path: str | None = None) -> DataFrame:
     """Header, gauges, alert and model status for one selection, in one row.
 
     The whole lake is re-read on every call, as a refreshing dashboard does; a missing lake

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import isolation, lstm
 from skypulse.operators import trees as T
-from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_positions, with_time_chunks
+from skypulse.operators.ordered import (
+    CHUNK,
+    HALO,
+    OrderKey,
+    trailing_window,
+    with_halo,
+    with_positions,
+    with_time_chunks,
+)
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
 from skypulse.session import latest_version, new_version, read_table, spread_rows, work_path

@@ -265,7 +265,10 @@ def live_tree_jobs(spark: SparkSession, servers: str, model_path: str, lake: str
     model = PipelineModel.load(model_path)
     src = read_topic_stream(spark, servers, [TOPICS[generation]], max_offsets_per_trigger=max_offsets_per_trigger)
     scored = (forest_scored if generation == "v1" else boosted_scored)(src, model, dedupe_on_event_time=True)
-    summary = window_averages(scored, watermark=None) if generation == "v1" else window_volatility(scored, watermark=None)
+    if generation == "v1":
+        summary = window_averages(scored, watermark=None)
+    else:
+        summary = window_volatility(scored, watermark=None)
     return [
         append_lake(scored, lake, f"{checkpoint}/lake", trigger="10 seconds"),
         window_summary_sink(summary, windows, f"{checkpoint}/windows", trigger="15 seconds", preview_rows=20),

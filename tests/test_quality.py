@@ -10,7 +10,8 @@ from skypulse.plans.quality_sql import LAKE_FRESHNESS_BY_CITY_SQL
 
 
 def test_city_name_variants(spark, sf_small):
-    got = {r.city: (r.canonical_city, r.rows, r.variants) for r in quality.city_name_variants(spark, sf_small).collect()}
+    rows = quality.city_name_variants(spark, sf_small).collect()
+    got = {r.city: (r.canonical_city, r.rows, r.variants) for r in rows}
     cities = [r.city for r in feed.parse_messages_v3(spark, sf_small).select("city").collect() if r.city is not None]
     counts = {}
     for c in cities:
