@@ -86,3 +86,18 @@ def test_sequence_training_converges(spark, sf_tiny):
     assert np.isfinite(losses["mean_loss"]).all() and (losses["mean_loss"] >= 0).all()
     assert losses["mean_loss"].iloc[-1] < losses["mean_loss"].iloc[0]
     assert (losses["sequences"] == models.training_sequences(spark, sf_tiny).count()).all()
+
+
+def test_history_backfill_uses_the_saved_forest(spark, sf_tiny):
+    scored = models.score_history_forest(spark, sf_tiny)
+    hist = models.history(spark, sf_tiny)
+    assert scored.count() == hist.count()
+    model = models.saved_forest(spark, sf_tiny)
+    rows = models.forest_rows(hist).limit(200)
+    direct = sorted(r.prediction for r in model.transform(rows).select("prediction").collect())
+    features = F.col("air_quality_pm2_5").isNotNull() & F.col("predicted_pm2_5").isNotNull()
+    backfilled = sorted(r.predicted_pm2_5 for r in scored.filter(features).select("predicted_pm2_5").collect())
+    assert set(direct) <= set(backfilled)
+    incomplete = hist.filter(F.col("temperature_celsius").isNull() | F.col("humidity").isNull()
+                             | F.col("pressure_mb").isNull() | F.col("wind_kph").isNull() | F.col("cloud").isNull())
+    assert scored.filter(F.col("predicted_pm2_5").isNull()).count() >= incomplete.count()
