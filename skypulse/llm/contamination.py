@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skypulse.llm.words import PLAIN, Words, hash_word, lookup, mix, powers, slices, words
+from skypulse.llm.words import PLAIN, Words, lookup, mix, powers, slices, words
 
 WINDOW_WORDS = 13
 BROADCAST_BYTES = 64 << 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypulse.llm import contamination, hmm, near_dups
+from skypulse.llm import contamination, hmm, licences, near_dups, pii, sharding
 from skypulse.session import read_table
 
 
@@ -37,3 +37,32 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates on pairs of words, and whether it stands for the group."""
     groups = near_dups.group_near_dups(read_table(spark, data_dir, "documents"), shingle_words=2)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases, and the licences that these and matching notices name."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licences.find_licences(docs).select("doc_id", "licences.*")
+    firsts, base = F.col("phrases.first"), F.col("phrases.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(firsts).alias("first_word"), F.array_max(firsts).alias("last_word"), joined(base).alias("base_labels"),
+        joined(F.concat(base, F.col("blocks.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"))
+
+
+def shard_placement(spark: SparkSession, data_dir: str, n_shards: int = 64) -> DataFrame:
+    """Each document's slot and shard, by its id."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id")
+    return sharding.place_on_shards(docs, "doc_id", [f"shard-{k:03d}" for k in range(n_shards)])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of plain identifiers, and the spans of these and of disguised ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs).select("doc_id", F.col("personal_data").alias("spans"))
+    plain = F.filter("spans", lambda s: s["plain"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["plain"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(pii.span_digest(plain), 256).alias("base_sha256"),
+                        pii.span_digest(F.col("spans")).alias("spans"))
