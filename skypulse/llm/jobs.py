@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypulse.llm import contamination, hmm, licences, near_dups, pii, sharding
+from skypulse.llm import contamination, hmm, licences, near_dups, pii, sharding, toxicity
 from skypulse.session import read_table
 
 
@@ -66,3 +66,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["plain"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(pii.span_digest(plain), 256).alias("base_sha256"),
                         pii.span_digest(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a network fitted to labels of four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_remainder("doc_id", 5) != 0)
+    net = toxicity.train(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity_score(docs, net, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
