@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skypulse.llm import contamination, hmm, licences, near_dups, pii, sharding, toxicity
-from skypulse.session import read_table
+from skypulse.llm import archives, contamination, hmm, licences, near_dups, neighbours, packing, pii, sharding, toxicity
+from skypulse.session import read_table, work_path
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     net = toxicity.train(docs.join(labels, "doc_id"))
     scored = docs.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity_score(docs, net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the web archive says, after writing the archive and reading it back."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = archives.write_archives(pages, work_path(spark, "llm", "archives", unique=True))
+    records = archives.read_records(archives.list_records(packages), with_payload=False)
+    kind = pages.schema["page_id"].dataType
+    own = lambda name: F.expr(f"try_cast({name} as {kind.simpleString()})")
+    return records.select(own("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", own("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    return neighbours.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
