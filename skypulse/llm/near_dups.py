@@ -157,7 +157,7 @@ def forest_candidates(sets: DataFrame, similarity: float, trees: int = TREES) ->
     found = stored(_neighbours(planted.repartitionByRange(*order).sortWithinPartitions(*order), least), "neighbours")
     # The few rows at the ends of partitions meet those of the next partition here.
     ends = found.where(F.col("a").isNull()).distinct()
-    across = _neighbours(ends.repartitionByRange(1, *order).sortWithinPartitions(*order), least, across=True)
+    across = _neighbours(ends.coalesce(1).sortWithinPartitions(*order), least, across=True)
     return (found.where(F.col("a").isNotNull()).select("a", "b", "agree").union(across.select("a", "b", "agree"))
             .groupBy("a", "b").agg(F.max("agree").alias("agree")))
 
