@@ -114,12 +114,15 @@ def _neighbours(rows: DataFrame, least: int, across: bool = False) -> DataFrame:
             names, trees = table["set_id"].to_numpy(), table["tree"].to_numpy()
             keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint8).reshape(-1, PLACES)
             parts = table["part"].to_numpy()
+            agree = [np.zeros(0)] + [(keys[:-d] == keys[d:]).sum(1) for d in range(1, NEIGHBOURS + 1)]
             for d in range(1, NEIGHBOURS + 1):
                 a = np.arange(max(0, old - d), len(keys) - d)
-                agree = (keys[a] == keys[a + d]).sum(1)
-                a, agree = a[take := (agree >= least) & (trees[a] == trees[a + d]) & (not across or parts[a] != parts[a + d])], agree[take]
+                kept = (agree[d][a] >= least) & (trees[a] == trees[a + d]) & (not across or parts[a] != parts[a + d])
+                a = a[kept]
+                for k in range(1, d):  # the weakest side of a triangle joins nothing that the others don't
+                    a = a[agree[d][a] >= np.minimum(agree[k][a], agree[d - k][a + k])]
                 x, y = names[a], names[a + d]
-                yield made(np.where(x < y, x, y), np.where(x < y, y, x), agree)
+                yield made(np.where(x < y, x, y), np.where(x < y, y, x), agree[d][a])
             ends = table.slice(0, NEIGHBOURS) if ends is None or len(ends) < NEIGHBOURS else ends
             held = table.slice(max(0, len(table) - NEIGHBOURS))
         if held is not None and not across:
