@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from skypulse.functions import is_present
-from skypulse.session import materialize, spread_rows
+from skypulse.session import materialize
 
 EULER = 0.5772156649
 
@@ -169,7 +169,7 @@ def score(df: DataFrame, nodes: DataFrame, cols, out: str = "score") -> DataFram
             pdf.loc[~ok, out] = None
             yield pdf
 
-    return spread_rows(df).mapInPandas(run, out_schema)
+    return df.mapInPandas(run, out_schema)
 
 
 def label_outliers(df: DataFrame, nodes: DataFrame, cols, contamination: float = 0.02,

@@ -26,7 +26,7 @@ from skypulse.operators.ordered import (
 )
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
-from skypulse.session import latest_version, new_version, read_table, spread_rows, work_path
+from skypulse.session import latest_version, materialize, new_version, read_table, spread_rows, stable_path
 
 PARAMS_TABLE = "forecast_params"
 
@@ -38,7 +38,7 @@ def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     deletes what another run wrote.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", digest, name)
+    return stable_path(spark, "models", digest, name)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -115,10 +115,9 @@ def score_history_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the forest of `train_forest_model` twice to one path (overwriting), reload it, and put
-    both models' predictions side by side for every training row."""
-    model = saved_forest(spark, data_dir)
-    rows = forest_rows(history(spark, data_dir))
+    """Save the freshly fitted forest twice to one path (overwriting), reload it, and put the fitted
+    and the reloaded model's predictions side by side for every training row."""
+    model, rows = fit_forest(spark, data_dir)
     path = new_version(spark, model_dir(spark, data_dir, "forest_roundtrip"))
     T.save_model(model, path)
     T.save_model(model, path)  # the second save replaces what the first wrote
@@ -247,7 +246,7 @@ def fit_sequence_model(spark: SparkSession, data_dir: str, epochs: int = 15, bat
     seqs = history_sequences(history(spark, data_dir))
     scaled = seqs.select(scale_sequence_column("features", mean, std).alias("scaled"), "label")
     theta, losses = lstm.train(scaled, "scaled", "label", epochs=epochs, batch=batch, lr=lr, seed=seed,
-                               checkpoint=_checkpointed)
+                               checkpoint=materialize)
     base = new_version(spark, model_dir(spark, data_dir, "sequence_model"))
     lstm.params_table(spark, theta, mean, std).write.parquet(f"{base}/params")
     spark.createDataFrame(losses, "epoch int, sequences bigint, mean_loss double").write.parquet(f"{base}/losses")

@@ -17,7 +17,7 @@ from skypulse.operators.ordered import CHUNK, with_time_chunks
 from skypulse.plans.models import saved_boosted, saved_forest
 from skypulse.schemas import LAKE_COLUMNS, TOPICS
 from skypulse.session import materialize, read_table, table_path, use_utc, work_path
-from skypulse.sources.messages import parse_messages, read_messages
+from skypulse.sources.messages import one_copy_each, parse_messages, read_messages
 from skypulse.sources.sinks import console_sink, read_batch_folders
 from skypulse.streaming import jobs as J
 
@@ -38,7 +38,7 @@ def read_topic_messages(spark: SparkSession, data_dir: str, topics=None) -> Data
     topics = list(topics) if topics is not None else sorted(TOPICS.values())
     src = J.read_messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), topics=topics)
     J.finish(J.land_messages(src, f"{run}/lake", f"{run}/checkpoint", trigger="availableNow"))
-    return spark.read.parquet(f"{run}/lake")
+    return one_copy_each(spark.read.parquet(f"{run}/lake"))
 
 
 def append_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def keyed_buffer_stream(spark: SparkSession, data_dir: str, source: str | None =
     """Keep each city's last ten complete readings in stream state and emit the sequence ending at every reading."""
     use_utc(spark)
     run = _run_dir(spark, "keyed_buffer")
-    src = J.messages_stream(spark, source or table_path(data_dir, MESSAGES_TABLE), "v3", dedupe=False)
+    src = J.messages_stream(spark, source or table_path(data_dir, MESSAGES_TABLE), "v3", once=True)
     J.finish(J.keyed_buffer_query(src, f"{run}/lake", f"{run}/checkpoint", trigger="availableNow"))
     return spark.read.parquet(f"{run}/lake")
 
@@ -79,10 +79,9 @@ def stream_sequence_scoring(spark: SparkSession, data_dir: str, source: str | No
     use_utc(spark)
     run = run or _run_dir(spark, "sequence_scoring")
     theta, mean, std = sequence_model(spark, data_dir)
-    # Copies of a message are removed inside the per-city state, so no watermark can drop a late
-    # reading after a restart.
+    # A copy of a message must not enter a city's buffer again, however late it comes.
     src = J.messages_stream(spark, source or table_path(data_dir, MESSAGES_TABLE), "v3", max_files_per_trigger,
-                            dedupe=False)
+                            once=True)
     J.finish(J.sequence_scoring_query(src, theta, mean, std, f"{run}/lake", f"{run}/checkpoint",
                                       trigger="availableNow", preview_rows=preview_rows))
     return read_batch_folders(spark, f"{run}/lake").select(*SCORED_LAKE_COLUMNS)
@@ -103,16 +102,16 @@ def backfill_sequence_scores(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
-def _forest_stream(spark, data_dir, for_windows=False):
+def _forest_stream(spark, data_dir):
     model = saved_forest(spark, data_dir)
-    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v1", dedupe=not for_windows)
-    return J.forest_scored(src, model, dedupe_on_event_time=for_windows)
+    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v1")
+    return J.forest_scored(src, model)
 
 
-def _boosted_stream(spark, data_dir, for_windows=False):
+def _boosted_stream(spark, data_dir):
     model = saved_boosted(spark, data_dir)
-    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v2", dedupe=not for_windows)
-    return J.boosted_scored(src, model, dedupe_on_event_time=for_windows)
+    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v2")
+    return J.boosted_scored(src, model)
 
 
 def stream_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def stream_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = _run_dir(spark, "forest_scoring")
     J.finish(J.append_lake(_forest_stream(spark, data_dir), f"{run}/lake", f"{run}/checkpoint", "availableNow"))
-    return spark.read.parquet(f"{run}/lake")
+    return one_copy_each(spark.read.parquet(f"{run}/lake"))
 
 
 def stream_boosted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +127,14 @@ def stream_boosted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = _run_dir(spark, "boosted_scoring")
     J.finish(J.append_lake(_boosted_stream(spark, data_dir), f"{run}/lake", f"{run}/checkpoint", "availableNow"))
-    return spark.read.parquet(f"{run}/lake")
+    return one_copy_each(spark.read.parquet(f"{run}/lake"))
 
 
 def window_averages_stream(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
     """First-generation window summary; each batch's changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_averages")
-    windows = J.window_averages(_forest_stream(spark, data_dir, for_windows=True), watermark=None)
+    windows = J.window_averages(J.for_windows(_forest_stream(spark, data_dir)), watermark=None)
     J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
                                    preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
@@ -145,7 +144,7 @@ def window_volatility_stream(spark: SparkSession, data_dir: str, preview_rows: i
     """Second-generation window summary with volatility; changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_volatility")
-    windows = J.window_volatility(_boosted_stream(spark, data_dir, for_windows=True), watermark=None)
+    windows = J.window_volatility(J.for_windows(_boosted_stream(spark, data_dir)), watermark=None)
     J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
                                    preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
@@ -170,7 +169,7 @@ def volatility_windows_unscored(messages: DataFrame, watermark=J.WATERMARK) -> D
 
 def resume_window_query(spark: SparkSession, source: str, windows: str, checkpoint: str, max_files_per_trigger=None):
     """One run of the restartable window summary; call again with the same folders to resume."""
-    src = J.messages_stream(spark, source, "v2", max_files_per_trigger, dedupe=False)
+    src = J.messages_stream(spark, source, "v2", max_files_per_trigger)
     return J.finish(J.window_summary_sink(volatility_windows_unscored(src), windows, checkpoint, "availableNow"))
 
 
@@ -185,17 +184,16 @@ def stream_fan_out(spark: SparkSession, data_dir: str, print_windows: bool = Fal
     the window summary (update). Returns one row per sink with the rows it holds."""
     use_utc(spark)
     run = _run_dir(spark, "fan_out")
-    # One event-time watermark serves copy removal and the windows of both queries.
-    scored = _boosted_stream(spark, data_dir, for_windows=True)
+    scored = _boosted_stream(spark, data_dir)
     lake_q = J.append_lake(scored, f"{run}/lake", f"{run}/lake_checkpoint", "availableNow")
-    windows = J.window_volatility(scored, watermark=None)
+    windows = J.window_volatility(J.for_windows(scored), watermark=None)
     win_q = J.window_summary_sink(windows, f"{run}/windows", f"{run}/window_checkpoint", "availableNow")
     queries = [lake_q, win_q]
     if print_windows:
         queries.append(console_sink(windows, trigger="availableNow"))
     for q in queries:
         J.finish(q)
-    lake_rows = spark.read.parquet(f"{run}/lake").count()
+    lake_rows = one_copy_each(spark.read.parquet(f"{run}/lake")).count()
     final = J.final_windows(spark, f"{run}/windows")
     window_rows = final.count() if final is not None else 0
     return spark.createDataFrame([("lake", int(lake_rows), f"{run}/lake"), ("window_summary", int(window_rows),
@@ -207,7 +205,7 @@ def late_row_drops(spark: SparkSession, data_dir: str, generation: str = "v2", d
     """Rows of a topic that an event-time watermark of `delay_minutes` drops from the window summary.
 
     Messages are taken in arrival order (kafka_ts, partition, offset). A row is dropped when its
-    event time is older than the newest event time seen before it minus the delay. Spark moves
+    window had closed: when the window's end is not after the newest event time seen before minus the delay. Spark moves
     the watermark once per micro-batch, so a live job drops a subset of these rows; this is the
     bound for a job that sees one row per batch. Arrivals are cut into chunks of about
     `chunk_rows` rows; the running maximum is computed inside each chunk and carried across
@@ -227,7 +225,7 @@ def late_row_drops(spark: SparkSession, data_dir: str, generation: str = "v2", d
     newest = F.greatest(F.col("_within"), F.col("_prev"))
     watermark = newest - F.make_dt_interval(mins=F.lit(delay_minutes))
     flagged = seen.withColumn("watermark", watermark).filter(
-        F.col("event_time").isNotNull() & (F.col("event_time") < F.col("watermark")))
+        F.col("event_time").isNotNull() & (F.window("event_time", J.WINDOW)["end"] <= F.col("watermark")))
     return flagged.select(
         "kafka_partition", "kafka_offset", "city", "event_time", "kafka_ts", "watermark",
         F.window("event_time", J.WINDOW)["start"].alias("window_start"),

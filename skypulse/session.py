@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "skypulse",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "skypulse",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, Arrow on, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, Arrow on, no web UI.
+
+    `shuffle_partitions` is the width of shuffles; without it, Spark's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -22,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -74,6 +78,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
 
 
+def stable_path(spark: SparkSession, *parts: str) -> str:
+    """A path in the shared folder that is the same in every session, for what others load later.
+
+    Spark gives each application a checkpoint folder of its own; this path lies beside those.
+    """
+    own = shared_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or own.rpartition("/")[0]
+    return "/".join([root.rstrip("/"), "skypulse", *parts])
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so Python code can test for existence of local paths."""
     return path[5:] if path.startswith("file:") else path

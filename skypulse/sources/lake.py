@@ -35,7 +35,7 @@ def normalise_lake(df: DataFrame) -> DataFrame:
 
 def load_scored_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read the lake at `path`; a missing or empty lake is an empty table, other failures raise."""
-    if not path_exists(spark, path) or (not path.endswith(".parquet") and dir_is_empty(spark, path)):
+    if not path_exists(spark, path) or dir_is_empty(spark, path):
         return empty_lake(spark)
     return normalise_lake(spark.read.parquet(path))
 

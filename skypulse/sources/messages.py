@@ -31,12 +31,16 @@ def read_messages(spark: SparkSession, path: str, topics=None) -> DataFrame:
 
 
 def read_messages_stream(spark: SparkSession, path: str, topics=None, max_files_per_trigger=None,
-                         dedupe_delay: str | None = "2 hours") -> DataFrame:
+                         once: bool = False) -> DataFrame:
     """The archive as a stream, standing in for the topic when no broker is reachable.
 
     `path` is a folder of Parquet files or one Parquet file; a file is streamed through its
-    folder with a name filter, since a file stream needs a directory. Copies of a message carry
-    the same arrival time, so they are dropped with state bounded by a watermark on arrival.
+    folder with a name filter, since a file stream needs a directory.
+
+    The archive may hold a message twice. A job that appends each message on its own lets copies
+    pass, and its readers drop them with `one_copy_each`. Where a copy would change other results,
+    `once` keeps the keys of all messages seen as state. Neither way limits how late a message,
+    or a copy, may come. A topic itself never repeats an offset.
     """
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
@@ -48,9 +52,12 @@ def read_messages_stream(spark: SparkSession, path: str, topics=None, max_files_
         df = reader.parquet(path)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
-    if dedupe_delay:
-        df = df.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return df
+    return df.dropDuplicates(MESSAGE_KEY) if once else df
+
+
+def one_copy_each(landed: DataFrame) -> DataFrame:
+    """Rows of a landing or lake with one copy of each message."""
+    return landed.dropDuplicates([c for c in MESSAGE_KEY if c in landed.columns])
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topics, starting: str = "latest",

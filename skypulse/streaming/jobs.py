@@ -68,7 +68,7 @@ def _complete(df: DataFrame, cols) -> DataFrame:
 
 
 def land_messages(messages: DataFrame, lake: str, checkpoint: str, trigger="10 seconds") -> StreamingQuery:
-    """Land topic messages as they are (bytes untouched) into a Parquet lake, once each."""
+    """Land topic messages as they are (bytes untouched) into a Parquet lake."""
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"]
     return parquet_stream_sink(messages.select(*cols), lake, checkpoint, trigger)
 
@@ -88,11 +88,9 @@ def append_batches(rows: DataFrame, lake: str, checkpoint: str, trigger="15 seco
 # Tree scoring streams (first and second generation)
 
 
-def forest_scored(messages: DataFrame, model, dedupe_on_event_time: bool = False) -> DataFrame:
+def forest_scored(messages: DataFrame, model) -> DataFrame:
     """First generation: parse, drop readings missing a feature, predict (not clamped)."""
     parsed = parse_messages(messages, "v1")
-    if dedupe_on_event_time:
-        parsed = dedupe_by_event_time(parsed.filter(F.col("event_time").isNotNull()))
     rows = _complete(parsed, FOREST_FEATURES).select(
         "kafka_partition", "kafka_offset", "city",
         *[F.col(c).cast("double").alias(c) for c in FOREST_FEATURES], "event_time")
@@ -101,11 +99,9 @@ def forest_scored(messages: DataFrame, model, dedupe_on_event_time: bool = False
                          F.col("event_time").alias("timestamp"))
 
 
-def boosted_scored(messages: DataFrame, model, dedupe_on_event_time: bool = False) -> DataFrame:
+def boosted_scored(messages: DataFrame, model) -> DataFrame:
     """Second generation: nine features, prediction clamped at zero."""
     parsed = parse_messages(messages, "v2")
-    if dedupe_on_event_time:
-        parsed = dedupe_by_event_time(parsed.filter(F.col("event_time").isNotNull()))
     rows = _complete(parsed, BOOSTED_FEATURES).select(
         "kafka_partition", "kafka_offset", "city",
         *[F.col(c).cast("double").alias(c) for c in BOOSTED_FEATURES], "event_time")
@@ -222,11 +218,10 @@ def keyed_buffer_query(messages: DataFrame, lake: str, checkpoint: str, trigger=
 
 
 def messages_stream(spark: SparkSession, source: str, generation: str, max_files_per_trigger=None,
-                    dedupe: bool = True) -> DataFrame:
-    """A topic generation's messages; `dedupe=False` leaves copies to an event-time deduplication
-    downstream (a query may define only one watermark)."""
+                    once: bool = False) -> DataFrame:
+    """A topic generation's messages from the landed archive."""
     return read_messages_stream(spark, source, topics=[TOPICS[generation]], max_files_per_trigger=max_files_per_trigger,
-                                dedupe_delay="2 hours" if dedupe else None)
+                                once=once)
 
 
 def dedupe_by_event_time(rows: DataFrame, ts: str = "event_time", watermark: str = WATERMARK) -> DataFrame:
@@ -235,6 +230,10 @@ def dedupe_by_event_time(rows: DataFrame, ts: str = "event_time", watermark: str
     return with_lateness(rows, ts, watermark).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
 
 
+def for_windows(scored: DataFrame) -> DataFrame:
+    """The branch of a scored stream that feeds windows: rows with an event time, behind the
+    watermark. The lake takes the stream itself, with late and untimed rows."""
+    return dedupe_by_event_time(scored.filter(F.col("timestamp").isNotNull()), "timestamp")
 
 # ---------------------------------------------------------------------------------------------
 # Production entry points: the topic as source, the jobs' own triggers
@@ -257,18 +256,18 @@ def live_tree_jobs(spark: SparkSession, servers: str, model_path: str, lake: str
                    generation: str = "v2", max_offsets_per_trigger: int | None = 100_000) -> list[StreamingQuery]:
     """First- or second-generation live jobs from one topic: scored rows appended to the lake
     every 10 seconds and the 5-minute window summary updated every 15 seconds, each with its own
-    checkpoint. One event-time watermark serves copy removal and the windows."""
+    checkpoint. Only the windows have a watermark; the lake gets every row."""
     from pyspark.ml import PipelineModel
 
     from skypulse.sources.messages import read_topic_stream
 
     model = PipelineModel.load(model_path)
     src = read_topic_stream(spark, servers, [TOPICS[generation]], max_offsets_per_trigger=max_offsets_per_trigger)
-    scored = (forest_scored if generation == "v1" else boosted_scored)(src, model, dedupe_on_event_time=True)
+    scored = (forest_scored if generation == "v1" else boosted_scored)(src, model)
     if generation == "v1":
-        summary = window_averages(scored, watermark=None)
+        summary = window_averages(for_windows(scored), watermark=None)
     else:
-        summary = window_volatility(scored, watermark=None)
+        summary = window_volatility(for_windows(scored), watermark=None)
     return [
         append_lake(scored, lake, f"{checkpoint}/lake", trigger="10 seconds"),
         window_summary_sink(summary, windows, f"{checkpoint}/windows", trigger="15 seconds", preview_rows=20),
