@@ -125,6 +125,19 @@ def _best(queries: np.ndarray, names: np.ndarray, ids: np.ndarray, vectors: np.n
         yield name, ids[kept[order]], exact[order]
 
 
+def _merged(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Join the blocks of vectors that follow each other for the same block of queries, up to a bounded size."""
+    held, size = [], 0
+    for row in rows:
+        if held and (row[0] != held[0][0] or size > 64 * BLOCK_ROWS):
+            yield held[0][0], held[0][1], b"".join(r[2] for r in held), b"".join(r[3] for r in held)
+            held, size = [], 0
+        held.append(row)
+        size += len(row[2])
+    if held:
+        yield held[0][0], held[0][1], b"".join(r[2] for r in held), b"".join(r[3] for r in held)
+
+
 def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
            recall: float = RECALL) -> DataFrame:
     """(query_id, rank, id, score): for each row that `queries` selects, the k rows of largest inner product.
@@ -213,7 +226,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
             return out
 
         for batch in batches:
-            for names, asked, ids, points in zip(*(c.to_pylist() for c in batch.columns)):
+            for names, asked, ids, points in _merged(zip(*(c.to_pylist() for c in batch.columns))):
                 for name, i, s in _best(_unpack([asked], size), np.frombuffer(names, np.int64), np.frombuffer(ids, np.int64), _unpack([points], size), k):
                     if name in best:
                         i, s = np.concatenate([best[name][0], i]), np.concatenate([best[name][1], s])
