@@ -22,7 +22,7 @@ from skypulse.session import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop those that score above their language's threshold."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    net = toxicity.train(docs.select("doc_id", "text", "lang").join(labels, "doc_id"), lang_col="lang")
+    net = toxicity.train(docs, labels, lang_col="lang")
     return toxicity.remove_toxic(docs, net)
 
 

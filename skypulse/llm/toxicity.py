@@ -153,28 +153,29 @@ def _hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.stack([found.hashes, begin + np.uint64(1)], axis=1), np.diff(found.first)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", lang_col: str | None = None,
-          training_texts: int = TRAINING_TEXTS) -> Network:
-    """Fit a network to at most `training_texts` rows, half of them toxic if there are so many.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          lang_col: str | None = None, training_texts: int = TRAINING_TEXTS) -> Network:
+    """Fit a network to the texts of at most `training_texts` labels, half of them toxic if there are so many.
 
-    Rows are taken by the hash of their text, so repeats and order don't matter; null texts or labels and
-    texts of over TRAINING_WORDS words are left out. One text in five sets the thresholds. The output
-    is moved to the share of toxic rows among all labelled ones. Without labelled rows all scores are 0.5.
+    Labels are taken by the hash of their id, before any text is read; null labels, null texts and texts
+    of over TRAINING_WORDS words are left out. One text in five sets the thresholds. The output is moved
+    to the share of toxic rows among all labels. Without labelled texts all scores are 0.5 or near it.
     """
     def encode(column: pa.Array) -> pa.Array:
         parts = [h[a:b].tobytes() for h, sizes in _hashes(column) for a, b in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes))]
         return pa.array([p if len(p) <= 16 * TRAINING_WORDS else None for p in parts], pa.binary())
 
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    totals = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
-    pick = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-                       (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"), F.xxhash64(text_col).alias("order"))
-    taken = None
+    rows = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("order"))
+    totals = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+    chosen = None
     for label in (0, 1):
         # The sample's size sets the share of hashes to sort, not the table's.
         share = min(1.0, training_texts / max(1, totals.get(label, 0)))
-        some = pick.where((F.col("label") == label) & (F.col("order") / 2.0**64 + 0.5 <= share)).orderBy("order").limit(training_texts // 2)
-        taken = some if taken is None else taken.union(some)
+        some = rows.where((F.col("label") == label) & (F.col("order") / 2.0**64 + 0.5 <= share)).orderBy("order").limit(training_texts // 2)
+        chosen = some if chosen is None else chosen.union(some)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"))
+    taken = texts.where("text is not null").join(F.broadcast(chosen), "id")  # at most training_texts rows
     encoded = taken.select("label", "lang", F.pmod("order", F.lit(5)).alias("fold"), F.arrow_udf(encode, "binary")(F.col("text").cast("binary")).alias("words"))
     sample = encoded.where("words is not null").toPandas().sort_values(["label", "fold", "words"])
     texts = [np.frombuffer(w, np.uint64).reshape(-1, 2) for w in sample.words]
