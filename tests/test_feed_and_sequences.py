@@ -234,7 +234,9 @@ def test_late_rows_match_a_brute_force(spark, sf_small):
     newest = pd.NaT
     want = set()
     for rec in parsed.itertuples():
-        if pd.notna(newest) and pd.notna(rec.event_time) and rec.event_time < newest - pd.Timedelta(minutes=10):
+        # A row is lost once its five-minute window has closed, not as soon as it is late itself.
+        closes = rec.event_time.floor("5min") + pd.Timedelta(minutes=5) if pd.notna(rec.event_time) else pd.NaT
+        if pd.notna(newest) and pd.notna(closes) and closes <= newest - pd.Timedelta(minutes=10):
             want.add((rec.kafka_partition, rec.kafka_offset))
         if pd.notna(rec.event_time) and (pd.isna(newest) or rec.event_time > newest):
             newest = rec.event_time
