@@ -147,7 +147,7 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for i, j in slices(column):
+    for i, j in slices(column, 1 << 20):
         found = words(column.slice(i, j - i), PLAIN)
         begin = hash_spans(found.data, found.starts, np.minimum(found.ends, found.starts + BEGINNING))
         yield np.stack([found.hashes, begin + np.uint64(1)], axis=1), np.diff(found.first)
