@@ -177,7 +177,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"))
     taken = texts.where("text is not null").join(F.broadcast(chosen), "id")  # at most training_texts rows
     encoded = taken.select("label", "lang", F.pmod("order", F.lit(5)).alias("fold"), F.arrow_udf(encode, "binary")(F.col("text").cast("binary")).alias("words"))
-    sample = encoded.where("words is not null").toPandas().sort_values(["label", "fold", "words"])
+    # Spark would move a filter on the encoded words before the join, and so encode every text.
+    sample = encoded.toPandas().dropna(subset="words").sort_values(["label", "fold", "words"])
     texts = [np.frombuffer(w, np.uint64).reshape(-1, 2) for w in sample.words]
     labels, checks = sample.label.to_numpy(dtype=np.float32), sample.fold.to_numpy() == 0
     fitted = np.flatnonzero(~checks)
