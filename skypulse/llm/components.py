@@ -30,3 +30,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return labels
+
+
+def join_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) after more `links(a, b)` between the components of `groups`, each named by its component.
+
+    Only the components that the links touch are searched again. A node outside `groups` is its own component.
+    """
+    if links.isEmpty():
+        return groups
+    joined = connected_components(links).withColumnRenamed("node", "old")
+    return stored(groups.withColumnRenamed("component", "old").join(joined, "old", "full").select(
+        F.coalesce("node", "old").alias("node"), F.coalesce("component", "old").alias("component")), "labels")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skypulse.llm.components import connected_components
+from skypulse.llm.components import connected_components, join_components
 from skypulse.llm.storage import stored
 from skypulse.llm.words import SPACED, Words, mix, slices, words
 
@@ -166,7 +166,7 @@ def forest_candidates(sets: DataFrame, similarity: float, trees: int = TREES) ->
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have at least this percentage of their union in common."""
+    """The rows of `pairs` whose full sets have at least this percentage of their union in common."""
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -180,7 +180,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left, right = (sets.select(F.col("set_id").alias(k), F.col("codes").alias(f"{k}_codes"), F.col("n_shingles").alias(f"{k}_n")) for k in "ab")
     met = pairs.join(left, "a").join(right, "b")
     fits = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return met.where(fits).where(alike("a_codes", "b_codes")).select("a", "b")
+    return met.where(fits).where(alike("a_codes", "b_codes")).select(pairs.columns)
 
 
 def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -238,18 +238,18 @@ def group_near_dups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_confirm(best, full, percent), "links")
     groups = connected_components(links)
     left = _between(pairs.join(best, ["a", "b"], "left_anti"), groups)
-    more = stored(_confirm(left.select("a", "b"), full, percent), "links")
-    links = links.union(more)
-    groups = connected_components(links)
+    more = stored(_confirm(left.select("a", "b", "a_group", "b_group"), full, percent), "links")
+    groups = join_components(groups, more.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
 
     # A text far from its group's others may still be linked with those at its centre.
     apart = _between(pairs, groups)
-    near = apart.select(F.col("a").alias("x"), F.col("b_group").alias("component")).union(
-        apart.select(F.col("b").alias("x"), F.col("a_group").alias("component"))).distinct()
-    central = near.join(_centres(groups, sets), "component").select(F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"))
+    near = apart.select(F.col("a").alias("x"), F.col("a_group").alias("own"), F.col("b_group").alias("component")).union(
+        apart.select("b", "b_group", "a_group")).distinct()
+    central = near.join(_centres(groups, sets), "component").select(
+        F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"),
+        F.least("own", "component").alias("a_group"), F.greatest("own", "component").alias("b_group"))
     last = stored(_confirm(central.distinct().join(pairs, ["a", "b"], "left_anti"), full, percent), "links")
-    if not last.isEmpty():
-        groups = connected_components(links.union(last))
+    groups = join_components(groups, last.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
 
     # Name each group by its smallest id; a set without links is its own group.
     named = sets.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id")

@@ -19,3 +19,12 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
 
 def test_no_links(spark):
     assert components.connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_more_links_join_components(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 6), (8, 9)], "a bigint, b bigint")
+    groups = components.connected_components(links)
+    more = spark.createDataFrame([(5, 1), (4, 5), (10, 11)], "a bigint, b bigint")  # 4, 10 and 11 are new
+    found = {r.node: r.component for r in components.join_components(groups, more).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 8: 8, 9: 8, 10: 10, 11: 10}
+    assert components.join_components(groups, more.limit(0)).count() == 7
