@@ -243,8 +243,8 @@ def group_near_dups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # A text far from its group's others may still be linked with those at its centre.
     apart = _between(pairs, groups)
-    near = apart.select(F.col("a").alias("x"), F.col("a_group").alias("own"), F.col("b_group").alias("component")).union(
-        apart.select("b", "b_group", "a_group")).distinct()
+    side = lambda x, own, other: F.struct(F.col(x).alias("x"), F.col(own).alias("own"), F.col(other).alias("component"))
+    near = apart.select(F.inline(F.array(side("a", "a_group", "b_group"), side("b", "b_group", "a_group")))).distinct()
     central = near.join(_centres(groups, sets), "component").select(
         F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"),
         F.least("own", "component").alias("a_group"), F.greatest("own", "component").alias("b_group"))
