@@ -19,6 +19,7 @@ KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,plain:boolean>>"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL_WORD = _LOCAL.replace(".", "")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Possessive runs that start at a run's first digit: the same finds as without, in linear time.
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -34,9 +35,12 @@ _WORD = "|".join(DIGIT_WORDS)
 _SPELLED = re.compile(rf"(?<!\w)(?:{_WORD})(?:[\x20-](?:{_WORD})){{7,}}(?!\w)", re.IGNORECASE)
 _MARK_AT = r"(?:\x20?[(\[{<]\x20?at\x20?[)\]}>]\x20?|\x20at\x20)"
 _MARK_DOT = r"(?:\x20?[(\[{<]\x20?dot\x20?[)\]}>]\x20?|\x20dot\x20)"
-_DISGUISED = re.compile(
-    rf"[A-Za-z0-9_%+-]+(?:(?:\.|{_MARK_DOT})[A-Za-z0-9_%+-]+)*+(?P<at>@|{_MARK_AT})"
-    rf"[A-Za-z0-9-]+(?:(?:\.|{_MARK_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE)
+_AT = re.compile(rf"@|{_MARK_AT}", re.IGNORECASE)
+_DISGUISED_DOMAIN = re.compile(rf"[A-Za-z0-9-]++(?:(?:\.|{_MARK_DOT})[A-Za-z0-9-]++)+", re.IGNORECASE)
+_DOT_BEFORE = re.compile(rf"(?:\.|{_MARK_DOT})\Z", re.IGNORECASE)
+_DOT_LENGTH = len(" ( dot ) ")
+# "jane.doe at example.org" is an address, "look at example.org" is not.
+_BARE = re.compile(r"[a-z][a-z0-9%+-]*+[._][a-z0-9._%+-]+\x20at\x20(?:[a-z0-9-]+\.)+[a-z][a-z0-9-]*", re.IGNORECASE)
 _MARKS = re.compile(rf"(?P<at>{_MARK_AT})|{_MARK_DOT}", re.IGNORECASE)
 
 
@@ -100,21 +104,43 @@ def _rewrite(text: str, places: list[int] | range, pattern: re.Pattern, write) -
     return "".join([*out, text[done:]]), [*kept, *places[done:]]
 
 
+def _disguised(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of addresses in which words or brackets may stand for the at-sign and dots.
+
+    A bare "at" needs more to tell it from prose: a disguised dot, or a name of several parts before it.
+    """
+    done, at = 0, _AT.search(text)
+    while at:
+        after, start = at.start() + 1, at.start()
+        domain = _DISGUISED_DOMAIN.match(text, at.end())
+        joint = start if domain else done
+        while joint > done and text[joint - 1] in _LOCAL_WORD:
+            start = joint
+            while start > done and text[start - 1] in _LOCAL_WORD:
+                start -= 1
+            dot = _DOT_BEFORE.search(text[max(done, start - _DOT_LENGTH):start])
+            joint = start - len(dot[0]) if dot else done
+        if start < at.start():
+            end = domain.end()
+            if at[0].strip().lower() != "at" or _BARE.fullmatch(text, start, end) or any(not m["at"] for m in _MARKS.finditer(text, start, end)):
+                yield start, end
+                done = after = end
+        at = _AT.search(text, after)
+
+
 def deobfuscate(text: str) -> tuple[str, list[int] | range]:
     """The text without disguises, and each of its characters' place in the source; one more for the end."""
     plain = text if text.isascii() else text.translate(_ALIKE)
     places: list[int] | range = range(len(text) + 1)
     plain, places = _rewrite(plain, places, _SPELLED, lambda m: "".join(DIGIT_WORDS[w.lower()] for w in re.split("[ -]", m[0])))
-    lower = plain.lower()
-    if "dot" in lower and ("at" in lower or "@" in plain):
-        marks = [(m.start() + k.start(), m.start() + k.end(), "@" if k["at"] else ".") for m in _DISGUISED.finditer(plain) for k in _MARKS.finditer(m[0])]
-        if marks:
-            out, kept, done = [], [], 0
-            for start, end, new in marks:
-                out += [plain[done:start], new]
-                kept += [*places[done:start], places[start]]
-                done = end
-            plain, places = "".join([*out, plain[done:]]), [*kept, *places[done:]]
+    marks = [(start + k.start(), start + k.end(), "@" if k["at"] else ".") for start, end in _disguised(plain) for k in _MARKS.finditer(plain[start:end])]
+    if marks:
+        out, kept, done = [], [], 0
+        for start, end, new in marks:
+            out += [plain[done:start], new]
+            kept += [*places[done:start], places[start]]
+            done = end
+        plain, places = "".join([*out, plain[done:]]), [*kept, *places[done:]]
     return plain, places
 
 

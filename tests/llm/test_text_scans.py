@@ -89,6 +89,11 @@ def test_plain_identifiers_in_hard_texts(text):
 @pytest.mark.parametrize("text,kind,found", [
     ("write to jane dot doe at example dot com today", "email", "jane dot doe at example dot com"),
     ("write to jane.doe (at) example [dot] org, please", "email", "jane.doe (at) example [dot] org"),
+    ("write to jane.doe (at) example.org, please", "email", "jane.doe (at) example.org"),
+    ("an anecdote: jane [at] example.org", "email", "jane [at] example.org"),
+    ("write to jane.doe at example.org", "email", "jane.doe at example.org"),
+    ("write to jane@example dot org", "email", "jane@example dot org"),
+    ("an anecdote: look at example.org", None, None), ("J.Smith at 10.30", None, None), ("x" * 400_000 + " at home (at) last.", None, None),
     ("mаil: jоe@exаmple.com", "email", "jоe@exаmple.com"),  # Cyrillic а and о
     ("ip １９２.168.0.1 here", "ip", "１９２.168.0.1"),
     ("card four one one one one one one one one one one one one one one one ok", "card", "four one one one one one one one one one one one one one one one"),
