@@ -1,10 +1,9 @@
-"""Licence notices in text: an exact set-similarity join of text blocks with licence templates.
+"""Licence notices in text: an exact set-similarity join of stretches of text with licence templates.
 
-A block matches a template if it holds at least a given share of the template's distinct words. Words
-are ordered by how often the whole corpus uses them. A block that matches must hold one of a template's
-rarest words (the prefix), have enough distinct words (length), and have enough left after the first
-one in common (position). Only blocks that pass these filters are compared word by word, so every
-match is found and few others are looked at.
+A window of words slides over each text, for each template twice as long as the template, whatever the
+line breaks. It matches if it holds at least a given share of the template's distinct words. Words are
+ordered by how often the whole corpus uses them. A window that matches must hold one of a template's
+rarest words (the prefix), so only the surroundings of these are looked at, and every match is found.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from skypulse.llm.words import PLAIN, Words, lookup, slices, words
 
 CONTAINMENT = 0.8
-WRAPPED_LINE_BYTES = 100
+WINDOW = 2  # times the template's words
 
 # Phrases whose presence names a licence.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -71,7 +70,8 @@ class Template:
 
     label: str
     codes: np.ndarray
-    least: int  # words that a matching block has in common with it
+    least: int  # words that a matching window has in common with it
+    window: int  # words
 
     @property
     def prefix(self) -> np.ndarray:
@@ -81,51 +81,48 @@ class Template:
 def order_templates(templates: list[tuple[str, str]], counts: dict[int, int], containment: float) -> list[Template]:
     out = []
     for label, text in templates:
-        codes = sorted(set(_codes(text).tolist()), key=lambda c: (counts.get(c, 0), c))
+        found = _codes(text).tolist()
+        codes = sorted(set(found), key=lambda c: (counts.get(c, 0), c))
         if codes:
-            out.append(Template(label, np.array(codes, np.uint64), max(1, int(np.ceil(containment * len(codes) - 1e-9)))))
+            out.append(Template(label, np.array(codes, np.uint64), max(1, int(np.ceil(containment * len(codes) - 1e-9))), WINDOW * len(found)))
     return out
 
 
-def block_starts(found: Words) -> np.ndarray:
-    """The first word of each block: a line, together with the next ones as long as lines look wrapped.
+def match_notices(found: Words, templates: list[Template]) -> list[tuple[int, int, str, float]]:
+    """(first word, end, label, containment) of every stretch whose windows hold enough of a template.
 
-    A row begins a block, and so does a line after an empty one or after one longer than
-    WRAPPED_LINE_BYTES.
+    Windows that start at successive words and all match are one stretch, with the highest containment.
     """
-    breaks = np.flatnonzero(found.data == 10)
-    if not len(found.starts):
-        return np.zeros(0, np.int64)
-    line = np.searchsorted(breaks, found.starts)  # of each word
-    new = np.flatnonzero(np.diff(line, prepend=-1))
-    sizes = np.diff(np.concatenate([[-1], breaks, [len(found.data)]])) - 1
-    skipped = np.diff(line[new], prepend=line[0]) > 1
-    after_long = np.concatenate([[True], sizes[line[new][:-1]] > WRAPPED_LINE_BYTES])
-    # The part of a long line before the word's row does not count as that row's line.
-    return np.union1d(new[skipped | after_long | (np.arange(len(new)) == 0)], found.first[:-1][np.diff(found.first) > 0])
-
-
-def match_blocks(found: Words, templates: list[Template]) -> list[tuple[int, int, str, float]]:
-    """(first word, end, label, containment) of every block that holds enough of a template."""
-    rare = np.unique(np.concatenate([t.prefix for t in templates])) if templates else np.zeros(0, np.uint64)
-    hits = np.flatnonzero(lookup(rare, found.hashes) >= 0)
-    if not len(hits):
+    if not templates:
         return []
-    starts = block_starts(found)
+    known = np.unique(np.concatenate([t.codes for t in templates]))
+    at = lookup(known, found.hashes)
+    places = np.flatnonzero(at >= 0)
+    codes, rows = at[places], np.searchsorted(found.first, places, side="right") - 1
+    places, begins = places + rows, found.first[rows] + rows  # one free place after each row keeps stretches apart
     out = []
-    for b in np.unique(np.searchsorted(starts, hits, side="right") - 1).tolist():
-        first, stop = int(starts[b]), int(starts[b + 1]) if b + 1 < len(starts) else len(found.starts)
-        held = np.unique(found.hashes[first:stop])
-        for t in templates:
-            if len(held) < t.least:
-                continue
-            common = np.flatnonzero(np.isin(t.prefix, held))
-            if not len(common) or len(t.codes) - common[0] < t.least:
-                continue
-            share = int(np.isin(t.codes, held).sum())
-            if share >= t.least:
-                out.append((first, stop, t.label, share / len(t.codes)))
-    return out
+    for t in templates:
+        hits = places[np.isin(known, t.prefix)[codes]]
+        if not len(hits):
+            continue
+        own = np.flatnonzero(np.isin(known, t.codes)[codes])
+        own = own[np.searchsorted(hits, places[own] - t.window, side="right") < np.searchsorted(hits, places[own] + t.window)]
+        p, code = places[own], codes[own]
+        order = np.argsort(code, kind="stable")
+        again = np.flatnonzero(code[order[1:]] == code[order[:-1]])
+        before = np.full(len(p), -1)
+        before[order[again + 1]] = p[order[again]]
+        # A word is the first of its kind in the windows that start after the one before it.
+        since = np.maximum(np.maximum(before, p - t.window) + 1, begins[own])
+        starts, back = np.unique(np.concatenate([since, p + 1]), return_inverse=True)
+        held = np.cumsum(np.bincount(back, np.repeat([1, -1], len(p)), len(starts))).astype(int)
+        edges = np.flatnonzero(np.diff(held >= t.least, prepend=False))  # the last window holds nothing
+        for i, j in edges.reshape(-1, 2).tolist():
+            a = int(np.searchsorted(p, starts[i]))
+            row = rows[own[a]]
+            b = int(np.searchsorted(p, min(starts[j] - 1 + t.window, found.first[row + 1] + row)))
+            out.append((int(p[a] - row), int(p[b - 1] - row) + 1, t.label, int(held[i:j].max()) / len(t.codes)))
+    return sorted(out)
 
 
 def match_phrases(found: Words, phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -142,7 +139,7 @@ def match_phrases(found: Words, phrases: dict[str, str]) -> list[tuple[int, str]
 
 def find_licences(docs: DataFrame, text_col: str = "text", templates: list[tuple[str, str]] | None = None,
                   phrases: dict[str, str] | None = None, containment: float = CONTAINMENT, into: str = "licences") -> DataFrame:
-    """Add column `into`: n_words, the places of licence phrases, and the blocks that match a template.
+    """Add column `into`: n_words, the places of licence phrases, and the blocks of words that match a template.
 
     Words are runs of ASCII letters, ASCII digits and characters beyond ASCII, A-Z lowered; positions
     count words from 0. Null and empty texts have none. The column replaces one of the same name.
@@ -159,7 +156,7 @@ def find_licences(docs: DataFrame, text_col: str = "text", templates: list[tuple
                 row_of = lambda at: int(np.searchsorted(found.first, at, side="right")) - 1
                 for at, label in match_phrases(found, phrases):
                     rows[r := row_of(at)]["phrases"].append({"first": at - int(found.first[r]), "label": label})
-                for at, stop, label, share in match_blocks(found, ordered):
+                for at, stop, label, share in match_notices(found, ordered):
                     base = int(found.first[r := row_of(at)])
                     rows[r]["blocks"].append({"first": at - base, "stop": stop - base, "label": label, "containment": share})
                 out += rows

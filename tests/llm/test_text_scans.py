@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,23 +48,25 @@ def test_licence_phrases_match_brute_force(spark, sf_small):
         assert r.base_labels == ",".join(sorted({p for _, p in places})) and set(r.base_labels.split(",")) - {""} <= set(r.labels.split(","))
 
 
-def test_every_block_above_the_threshold_matches(spark):
+def test_every_window_above_the_threshold_matches(spark):
     texts = [
         "intro\n\nPermission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation files\n\nend",
         "licensed under the apache thing, version 2.0", "permission to speak", "", None, "redistribution\n" * 3,
         "x " * 300_000 + "\nThis Source Code Form is subject to the terms of the Mozilla Public License", "mit mit mit license",
+        "This work is licensed under the GNU General Public License. " * 3 + "other words " * 30 + "Released under the MIT License",
+        *(textwrap.fill(f"{'Some words before it. ' * 9}{text}, and some after it.", width)
+          for label, text in licences.TEMPLATES if label in ("bsd", "gpl") for width in (40, 104, 107, 110, 116, 120)),
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("licences", F.lit(1))
     for r in licences.find_licences(docs).collect():
-        blocks, rest = [], [[]]
-        for line in (r.text or "").split("\n"):
-            if not split(line) or (rest[-1] and len(rest[-1][-1]) > licences.WRAPPED_LINE_BYTES):
-                rest.append([])
-            if split(line):
-                rest[-1].append(line)
-        blocks = [set(split(" ".join(b))) for b in rest if b]
-        want = sorted((label, round(len(t & b) / len(t), 9)) for b in blocks for label, text in licences.TEMPLATES
-                      if len((t := set(split(text))) & b) / len(t) >= 0.8)
+        w, want = split(r.text), []
+        for label, text in licences.TEMPLATES:
+            t, size = set(split(text)), 2 * len(split(text))
+            shares = [len(t & set(w[i:i + size])) / len(t) for i in range(len(w))] if t & set(w) else []
+            want += [(label, round(max(run), 9)) for fits, run in itertools.groupby(shares, lambda x: x >= 0.8) if fits for run in [list(run)]]
+        want.sort()
+        if "Redistribution and" in (r.text or ""):
+            assert ("bsd", 1.0) in want
         assert sorted((b.label, round(b.containment, 9)) for b in r.licences.blocks) == want
     assert licences.find_licences(docs.limit(0)).count() == 0
 
