@@ -119,8 +119,6 @@ def _neighbours(rows: DataFrame, least: int, across: bool = False) -> DataFrame:
                 a = np.arange(max(0, old - d), len(keys) - d)
                 kept = (agree[d][a] >= least) & (trees[a] == trees[a + d]) & (not across or parts[a] != parts[a + d])
                 a = a[kept]
-                for k in range(1, d):  # the weakest side of a triangle joins nothing that the others don't
-                    a = a[agree[d][a] >= np.minimum(agree[k][a], agree[d - k][a + k])]
                 x, y = names[a], names[a + d]
                 yield made(np.where(x < y, x, y), np.where(x < y, y, x), agree[d][a])
             ends = table.slice(0, NEIGHBOURS) if ends is None or len(ends) < NEIGHBOURS else ends

@@ -54,6 +54,15 @@ def test_copies_that_meet_only_in_their_source(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(docs)
 
 
+def test_all_near_neighbours_are_candidates(spark):
+    """Made-up signatures: the outer two agree least and have the third between them in every order."""
+    low, middle, high = (bytearray([100] * near_dups.PLACES) for _ in range(3))
+    low[:3], high[3:6] = [1] * 3, [200] * 3
+    sets = spark.createDataFrame([(b"a" * 16, low), (b"b" * 16, middle), (b"c" * 16, high)], "set_id binary, signature binary")
+    found = {(bytes(r.a[:1]), bytes(r.b[:1]), r.agree) for r in near_dups.forest_candidates(sets, 0.8).collect()}
+    assert found == {(b"a", b"b", 61), (b"b", b"c", 61), (b"a", b"c", 58)}
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c", 1), (3, "A  b\tC", 2), (3, "A  b\tC", 2), (7, None, 3), (8, "", 4), (9, "   ", 5), (None, "a b c", 6), (4, "lone", 7), (2, "Lone", 8), (6, "w " * 400_000, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
