@@ -209,9 +209,10 @@ def toxicity_score(docs: DataFrame, net: Network, text: Column) -> Column:
 
 
 def remove_toxic(docs: DataFrame, net: Network, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows whose score lies below the threshold of their language, or the common one."""
-    common = F.lit(net.thresholds.get(None, 0.5))
-    limit = common
+    """The rows whose score lies below the threshold of their language, or the common one; all rows if there is none."""
+    if None not in net.thresholds:
+        return docs
+    limit = F.lit(net.thresholds[None])
     for lang, value in net.thresholds.items():
         if lang is not None:
             limit = F.when(F.col(lang_col) == lang, F.lit(value)).otherwise(limit)

@@ -30,4 +30,4 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in kept if r.doc_id is not None and r.doc_id < 200} == set(range(0, 200, 2))
     assert toxicity.remove_toxic(docs.limit(0), net).count() == 0
     blank = toxicity.train(docs, labels.limit(0))
-    assert toxicity.remove_toxic(docs, blank).count() in (0, len(rows))
+    assert toxicity.remove_toxic(docs, blank).count() == len(rows)
