@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a network fitted to labels of four fifths of the documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_remainder("doc_id", 5) != 0)
-    net = toxicity.train(docs, labels)
+    net = toxicity.train(docs, labels, thresholds=False)
     scored = docs.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity_score(docs, net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -4,7 +4,7 @@ Words are hashed into a table of embeddings; a word that the training texts don'
 first bytes, which inflected forms share. Filters of several widths slide over a text; the highest
 response of each filter anywhere in the text feeds a logistic output. The network is trained with NumPy
 on a bounded sample of labelled texts and then scores all texts where they lie. Thresholds for a
-decision are set for each language on labelled texts that the network was not fitted to.
+decision are set for each language on all labelled texts that the network was not fitted to.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ SIZE = 8
 EPOCHS = 8
 BATCH = 32
 BEGINNING = 5  # bytes
+BINS = 100  # of scores, for each unit of log-odds
 
 
 @dataclass
@@ -136,14 +138,35 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 11) -> Network:
     return net
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the highest F1, half-way between two scores."""
-    order = np.argsort(-scores, kind="stable")
-    scores, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + labels.sum())
-    f1[:-1][scores[:-1] == scores[1:]] = -1
-    k = int(np.argmax(f1))
-    return float((scores[k] + (scores[k + 1] if k + 1 < len(scores) else 0)) / 2)
+def best_threshold(bins: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The threshold with the highest F1, half-way between two bins of log-odds that hold these many texts."""
+    used, back = np.unique(-bins, return_inverse=True)
+    hits, wrong = (np.cumsum(np.bincount(back, n, len(used))) for n in (toxic, clean))
+    k = int(np.argmax(2 * hits / (hits + wrong + hits[-1])))
+    edge = -(used[k] + (used[k + 1] if k + 1 < len(used) else used[k] + 1)) / 2
+    return float(1 / (1 + np.exp(-edge / BINS)))
+
+
+def set_thresholds(net: Network, texts: DataFrame, labels: DataFrame, fitted: DataFrame) -> None:
+    """Set the thresholds from all labelled texts but those that `fitted(order)` names.
+
+    `texts` has id, text and lang, `labels` has id, label and order. The fit takes a larger share of the
+    rarer label, so the other texts stand for all of their language and label by weight.
+    """
+    scored = texts.where("text is not null").select("id", "lang", toxicity_score(texts, net, F.col("text")).alias("score"))
+    p = F.least("score", F.lit(1 - 1e-15))
+    told = scored.join(labels, "id").join(F.broadcast(fitted.withColumn("fitted", F.lit(True))), "order", "left")
+    counts = told.groupBy("lang", "label", F.col("fitted").isNotNull().alias("fitted"), F.round(F.log(p / (1 - p)) * BINS).alias("bin")).count().toPandas()
+
+    def threshold(part: pd.DataFrame, least: int) -> float | None:
+        left = part[~part.fitted]
+        if left[left.label == 1]["count"].sum() < least or not (left.label == 0).any():
+            return None
+        weights = left["count"] * left.label.map(part.groupby("label")["count"].sum() / left.groupby("label")["count"].sum())
+        return best_threshold(left.bin.to_numpy(), weights.where(left.label == 1, 0), weights.where(left.label == 0, 0))
+
+    found = {None: threshold(counts, 1)} | {lang: threshold(part, 30) for lang, part in counts.groupby("lang")}
+    net.thresholds.update({lang: value for lang, value in found.items() if value is not None})
 
 
 def _hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,12 +177,13 @@ def _hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          lang_col: str | None = None, training_texts: int = TRAINING_TEXTS) -> Network:
+          lang_col: str | None = None, training_texts: int = TRAINING_TEXTS, thresholds: bool = True) -> Network:
     """Fit a network to the texts of at most `training_texts` labels, half of them toxic if there are so many.
 
     Labels are taken by the hash of their id, before any text is read; null labels, null texts and texts
-    of over TRAINING_WORDS words are left out. One text in five sets the thresholds. The output is moved
-    to the share of toxic rows among all labels. Without labelled texts all scores are 0.5 or near it.
+    of over TRAINING_WORDS words are left out, and so is one text in five. The output is moved to the share
+    of toxic rows among all labels. All labelled texts outside the fit set the `thresholds`, if wanted.
+    Without labelled texts all scores are 0.5 or near it, and there are no thresholds.
     """
     def encode(column: pa.Array) -> pa.Array:
         parts = [h[a:b].tobytes() for h, sizes in _hashes(column) for a, b in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes))]
@@ -176,23 +200,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         chosen = some if chosen is None else chosen.union(some)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"))
     taken = texts.where("text is not null").join(F.broadcast(chosen), "id")  # at most training_texts rows
-    encoded = taken.select("label", "lang", F.pmod("order", F.lit(5)).alias("fold"), F.arrow_udf(encode, "binary")(F.col("text").cast("binary")).alias("words"))
+    encoded = taken.select("label", "order", F.arrow_udf(encode, "binary")(F.col("text").cast("binary")).alias("words"))
     # Spark would move a filter on the encoded words before the join, and so encode every text.
-    sample = encoded.toPandas().dropna(subset="words").sort_values(["label", "fold", "words"])
-    texts = [np.frombuffer(w, np.uint64).reshape(-1, 2) for w in sample.words]
-    labels, checks = sample.label.to_numpy(dtype=np.float32), sample.fold.to_numpy() == 0
-    fitted = np.flatnonzero(~checks)
-    net = fit([texts[i] for i in fitted], labels[fitted])
-    if len(fitted) and 0 < labels.mean() < 1:
+    sample = encoded.toPandas().dropna(subset="words")
+    sample = sample.assign(fold=sample.order % 5).query("fold != 0").sort_values(["label", "fold", "words"])
+    fit_labels = sample.label.to_numpy(dtype=np.float32)
+    net = fit([np.frombuffer(w, np.uint64).reshape(-1, 2) for w in sample.words], fit_labels)
+    if not len(sample):
+        return net
+    if 0 < fit_labels.mean() < 1:
         odds = lambda p: np.log(p / (1 - p))
-        net.offset += float(odds(totals[1] / (totals[0] + totals[1])) - odds(labels.mean()))
-    if labels[checks].any():
-        at = np.flatnonzero(checks)
-        scores = 1 / (1 + np.exp(-logits(net, np.concatenate([net.slots(texts[i]) for i in at]), np.array([len(texts[i]) for i in at]))))
-        net.thresholds[None] = best_threshold(scores, labels[at])
-        for lang, part in sample[checks].assign(score=scores).groupby("lang"):
-            if part.label.sum() >= 30:
-                net.thresholds[lang] = best_threshold(part.score.to_numpy(), part.label.to_numpy())
+        net.offset += float(odds(totals[1] / (totals[0] + totals[1])) - odds(fit_labels.mean()))
+    if thresholds:
+        set_thresholds(net, texts, rows, docs.sparkSession.createDataFrame([(int(k),) for k in sample.order.unique()], "order long"))
     return net
 
 

@@ -31,3 +31,13 @@ def test_odd_rows(spark):
     assert toxicity.remove_toxic(docs.limit(0), net).count() == 0
     blank = toxicity.train(docs, labels.limit(0))
     assert toxicity.remove_toxic(docs, blank).count() == len(rows)
+
+
+def test_thresholds_follow_the_share_of_all_labels(spark):
+    """Made-up texts: "unclear" is toxic in one text of eleven, but in most of a sample that is half toxic."""
+    kinds = [("bad", 1)] * 200 + [("unclear", 1)] * 200 + [("unclear", 0)] * 2000 + [("fine", 0)] * 8000
+    docs = spark.createDataFrame([(i, f"{word} word{i % 7}", "en", toxic) for i, (word, toxic) in enumerate(kinds)],
+                                 "doc_id long, text string, lang string, toxic int")
+    net = toxicity.train(docs, docs.select("doc_id", "toxic"), lang_col="lang", training_texts=800)
+    kept = {r.doc_id for r in toxicity.remove_toxic(docs, net).select("doc_id").collect()}
+    assert kept == set(range(200, len(kinds)))
