@@ -9,7 +9,6 @@ Every partition packs its own documents in one pass.
 from __future__ import annotations
 
 import os
-import re
 import sys
 import types
 import zlib
@@ -20,34 +19,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skypulse.llm.words import SPACED, hash_spans, lookup, slices, word_spans
+
 WINDOW = 2048
 END_ID = 1
 OPEN_WINDOWS = 4096
-CACHED_CHUNKS = 600_000
+CACHED_PARTS = 500_000
+
+# Kinds of bytes: white space, letters (with those of two bytes that start with 0xC3), digits, others.
+_KIND = np.full(256, 3, np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = 0
+_KIND[65:91] = _KIND[97:123] = _KIND[128:] = 1
+_KIND[48:58] = 2
+
 
-# What a chunk without other characters splits into is the same alone as in a text.
-_PLAIN = re.compile(r"[!-~ß-öø-ÿÀ-ÖØ-Þ]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+def parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the tokenizer encodes one by one, wherever it stands: the texts' bytes, each row's first part, the
+    parts' starts and ends, and whether a part is plain.
+
+    Plain parts are runs of letters, single digits and runs of other ASCII characters. Text between white
+    space that holds an apostrophe or characters beyond Latin letters is one part.
+    """
+    data, first, starts, ends = word_spans(column, SPACED)
+    kind = _KIND[data]
+    after = np.append(data[1:], 0)
+    lead = data == 0xC3
+    letter = lead & (after != 0x97) & (after != 0xB7)
+    odd = (data == 39) | (data >= 128) & ~letter & ~np.append(False, letter[:-1])
+    before = np.append(0, np.cumsum(odd, dtype=np.int32))
+    whole = before[ends] > before[starts]
+    mark = np.zeros(len(data) + 1, np.int8)
+    mark[starts[whole]] += 1
+    mark[ends[whole]] -= 1
+    together = np.cumsum(mark[:-1], dtype=np.int8).view(bool)
+    kind[together] = 1
+    previous = np.append(np.uint8(0), kind[:-1])
+    breaks = (kind != previous) | (kind == 2)
+    breaks[starts] = True  # also where a row ends within a word
+    at = np.flatnonzero(breaks)
+    stops, inside = np.append(at[1:], len(data)), kind[at] > 0
+    at = at[inside]
+    return data, np.searchsorted(at, np.append(starts, len(data))[first]), at, stops[inside], ~together[at]
 
 
 class CachedTokenizer:
-    """A word-level BPE tokenizer that encodes each distinct chunk of text between white space once.
+    """A word-level BPE tokenizer that encodes each frequent part of texts once.
 
-    It fits tokenizers that drop white space and mark the end of each word. Ids are little-endian
-    32-bit numbers.
+    It fits tokenizers that drop white space, ignore case and mark the end of each word. Parts are known by
+    their 64-bit hashes. When the cache is full, the half used least goes.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most: int = CACHED_PARTS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.chunks: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.most = most
+        self.hashes, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     @classmethod
     def shared(cls, path: str) -> CachedTokenizer:
@@ -57,39 +90,59 @@ class CachedTokenizer:
             held.__dict__[path] = cls(path)
         return held.__dict__[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: list[bytes]) -> None:
-        if len(self.chunks) + len(new) > CACHED_CHUNKS:
-            self.chunks.clear()
-            self.parts.clear()
-        split, other = {}, []
-        for chunk in new:
-            text = chunk.decode()
-            if _PLAIN.fullmatch(text):
-                split[chunk] = _PARTS.findall(text.lower())
-            else:
-                other.append(chunk)
-        unknown = list({p for parts in split.values() for p in parts if p not in self.parts})
-        for i in range(0, len(unknown), 1000):
-            some = unknown[i:i + 1000]
-            ids = np.frombuffer(self._encode([" ".join(some)])[0], "<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            self.parts |= {p: ids[a:b].tobytes() for p, a, b in zip(some, [0, *stops.tolist()], stops.tolist(), strict=False)}
-        self.chunks |= {chunk: b"".join([self.parts[p] for p in parts]) for chunk, parts in split.items()}
-        self.chunks |= dict(zip(other, self._encode([c.decode() for c in other])))
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each UTF-8 text."""
-        for i in range(0, len(texts), 64):
-            split = [t.split() for t in texts[i:i + 64]]
-            new = set().union(*split)
-            self._learn([c for c in new if c not in self.chunks])
-            if missing := [c for c in new if c not in self.chunks]:  # forgotten to make room
-                self._learn(missing)
-            for chunks in split:
-                yield b"".join(map(self.chunks.__getitem__, chunks))
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, texts: list[bytes], plain: np.ndarray) -> np.ndarray:
+        """Add parts that the cache lacks, by their sorted hashes; returns where the others are now."""
+        sizes, ids = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)] * len(texts)
+        together = np.flatnonzero(plain)
+        for i in range(0, len(together), 1000):  # each plain part is one word of the tokenizer
+            some = together[i:i + 1000]
+            found = self._encode([b" ".join([texts[k] for k in some]).decode()])[0]
+            stops = np.flatnonzero(self.word_ends[found]) + 1
+            sizes[some] = np.diff(stops, prepend=0)
+            for k, a, b in zip(some.tolist(), [0, *stops.tolist()], stops.tolist()):
+                ids[k] = found[a:b]
+        alone = np.flatnonzero(~plain).tolist()
+        for k, one in zip(alone, self._encode([texts[k].decode() for k in alone]) if alone else []):
+            sizes[k], ids[k] = len(one), one
+        at = np.searchsorted(self.hashes, hashes)
+        offsets = np.append(0, np.cumsum(self.sizes))
+        self.ids = np.insert(self.ids, np.repeat(offsets[at], sizes), np.concatenate(ids))
+        self.hashes, self.sizes = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes)
+        self.uses = np.insert(self.uses, at, 0)
+        places = np.arange(len(offsets) - 1)
+        return places + np.searchsorted(at, places, "right")
+
+    def _forget(self) -> None:
+        kept = np.zeros(len(self.hashes), bool)
+        kept[np.argsort(-self.uses, kind="stable")[:self.most // 2]] = True
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.hashes, self.sizes, self.uses = self.hashes[kept], self.sizes[kept], self.uses[kept] // 2
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column of UTF-8 bytes; null texts have none."""
+        for i, j in slices(column):
+            data, first, starts, ends, plain = parts(column.slice(i, j - i))
+            hashes = hash_spans(data, starts, ends)
+            found = lookup(self.hashes, hashes)
+            new = np.flatnonzero(found < 0)
+            if len(new):
+                unknown, place = np.unique(hashes[new], return_index=True)
+                at = new[place]
+                moved = self._learn(unknown, [data[a:b].tobytes() for a, b in zip(starts[at].tolist(), ends[at].tolist())], plain[at])
+                found = np.append(moved, 0)[found]
+                found[new] = lookup(self.hashes, hashes[new])
+            self.uses += np.bincount(found, minlength=len(self.uses))
+            sizes = self.sizes[found]
+            stops = np.append(0, np.cumsum(sizes))
+            begin = (np.cumsum(self.sizes) - self.sizes)[found]
+            ids = self.ids[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes)]
+            if len(self.hashes) > self.most:
+                self._forget()
+            for a, b in zip(stops[first[:-1]].tolist(), stops[first[1:]].tolist()):
+                yield ids[a:b]
 
 
 class Packer:
@@ -223,9 +276,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
 
         for part in batches:
             kind = part.column(0).type
-            docs_in = part.column(0).to_pylist()
-            for doc, raw in zip(docs_in, tokens.encode([x or b"" for x in part.column(1).to_pylist()])):
-                ids = np.append(np.frombuffer(raw, "<u4"), np.uint32(END_ID)).astype("<u4")
+            for doc, found in zip(part.column(0).to_pylist(), tokens.encode(part.column(1))):
+                ids = np.append(found, np.uint32(END_ID)).astype("<u4")
                 write(packer.add((doc, len(ids)), ids))
                 if len(rows) >= 4096:
                     yield batch()

@@ -119,8 +119,8 @@ def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) ->
         i = j
 
 
-def words(column: pa.Array, letters: np.ndarray) -> Words:
-    """Every word of a text column: maximal runs of the bytes that `letters` marks."""
+def word_spans(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes, each row's first word, and the start and end of every word (see `words`)."""
     data, at = column_bytes(column)
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = letters[data]
@@ -130,7 +130,13 @@ def words(column: pa.Array, letters: np.ndarray) -> Words:
     begins[edges] = inside[1:-1][edges]
     stops[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(data, np.searchsorted(starts, at), starts, ends, hash_spans(data, starts, ends))
+    return data, np.searchsorted(starts, at), starts, ends
+
+
+def words(column: pa.Array, letters: np.ndarray) -> Words:
+    """Every word of a text column: maximal runs of the bytes that `letters` marks."""
+    data, first, starts, ends = word_spans(column, letters)
+    return Words(data, first, starts, ends, hash_spans(data, starts, ends))
 
 
 def lookup(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,9 +59,14 @@ def test_every_token_lies_in_one_piece(spark, sf_small):
 def test_chunks_encode_as_in_their_text():
     """Made-up text with contractions, marks, other scripts and combining characters."""
     texts = ["It's we'll 'S $$'s a1b22 x…! «Éa» H̱a é   nb sp ½ ª µ ŒUVRE 日本 🙂 ﬁ \x0b\x1c\x85 <|endoftext|> a<|x|>", "", " \n", "ÀÉ-ß''t'", "don't DON'T İI"]
-    cached = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    got = [np.frombuffer(x, "<u4").tolist() for x in cached.encode([t.encode() for t in texts])]
-    assert got == [tokenizer().encode(t, add_special_tokens=False).ids for t in texts]
+    texts += ["ÃÃ Ã× ã÷ã ÞþŸÿ", "1234 12a3 a1!!?? ...", "𝔘𝔫 🤖🤖a b'", "x\u0301y Ａ\u3000b", *[f"word{k} ends{k % 7}," for k in range(300)]]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    want = [[], *[tokenizer().encode(t, add_special_tokens=False).ids for t in texts]]
+    for cached in (packing.CachedTokenizer(path), packing.CachedTokenizer(path, most=20)):
+        for some in (slice(None), slice(0, 9), slice(None)):  # the second cache forgets most parts in between
+            column = pa.array([None, *[t.encode() for t in texts]][some], pa.binary())
+            assert [x.tolist() for x in cached.encode(column)] == want[some]
+        assert len(cached.hashes) <= cached.most
 
 
 def test_levels_minimise_the_sum_of_squares():
