@@ -4,7 +4,7 @@ Every distinct shingle set gets a signature of minimum hashes. The forest holds
 signatures, each by its own permutation of the places. Sets that stand next to each other in an order
 share the longest prefix there is in their region: a few places where texts are unlike, many where
 texts are alike, so the depth fits the region. Neighbours whose signatures agree are compared on their
-full sets. Confirmed links form the groups.
+full sets. Confirmed links form groups, and further walks look past a set's own group for others near it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 24
 PLACES = 64
-NEIGHBOURS = 4
-HUBS = 64
+RUNS = 4
 
 _SET_BITS = 48
 _TIMES = mix(np.arange(1, PLACES + 1)) | np.uint64(1)
@@ -98,69 +97,80 @@ def _least_agreement(similarity: float) -> int:
     return int(PLACES * similarity - 4.9 * np.sqrt(PLACES * similarity * (1 - similarity)))
 
 
-def _neighbours(rows: DataFrame, least: int, across: bool = False) -> DataFrame:
-    """Pairs of near rows in each sorted order; with them come the rows at both ends of a partition.
+def _walk(rows: DataFrame, least: int, runs: int, across: bool = False) -> DataFrame:
+    """Pairs of near rows from different groups, found by going along each sorted order.
 
-    `across`: only pairs from different partitions, of rows that an earlier call gave.
+    Rows of one group that follow each other are a run. Each row meets the last row of each of the `runs`
+    runs before its own. With the pairs come the rows at both ends of a partition. `across`: only pairs
+    from different partitions, of rows that an earlier call gave.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, held, ends = TaskContext.get().partitionId(), None, None
+        part, held, starts = TaskContext.get().partitionId(), None, None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
             old = 0 if held is None else len(held)
-            names, trees = table["set_id"].to_numpy(), table["tree"].to_numpy()
+            names, groups = table["set_id"].to_numpy(), table["component"].to_numpy()
+            trees, parts = table["tree"].to_numpy(), table["part"].to_numpy()
             keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint8).reshape(-1, PLACES)
-            parts = table["part"].to_numpy()
-            agree = [np.zeros(0)] + [(keys[:-d] == keys[d:]).sum(1) for d in range(1, NEIGHBOURS + 1)]
-            for d in range(1, NEIGHBOURS + 1):
-                a = np.arange(max(0, old - d), len(keys) - d)
-                kept = (agree[d][a] >= least) & (trees[a] == trees[a + d]) & (not across or parts[a] != parts[a + d])
-                a = a[kept]
-                x, y = names[a], names[a + d]
-                yield made(np.where(x < y, x, y), np.where(x < y, y, x), agree[d][a])
-            ends = table.slice(0, NEIGHBOURS) if ends is None or len(ends) < NEIGHBOURS else ends
-            held = table.slice(max(0, len(table) - NEIGHBOURS))
+            last = np.flatnonzero(np.append((groups[1:] != groups[:-1]) | (trees[1:] != trees[:-1]), True))
+            run = np.searchsorted(last, np.arange(len(keys)))
+            for k in range(1, runs + 1):
+                b = np.flatnonzero(run >= k)
+                b = b[b >= old]
+                a = last[run[b] - k]
+                near = (trees[a] == trees[b]) & (groups[a] != groups[b]) & (not across or parts[a] != parts[b])
+                a, b = a[near], b[near]
+                near = (keys[a] == keys[b]).sum(1) >= least
+                a, b = a[near], b[near]
+                a, b = np.where(names[a] < names[b], a, b), np.where(names[a] < names[b], b, a)
+                yield made(names[a], names[b], groups[a], groups[b], (keys[a] == keys[b]).sum(1))
+            starts = table.slice(0, runs) if starts is None or len(starts) < runs else starts
+            held = table.take(last[-runs - 1:])
         if held is not None and not across:
-            for rows in (ends, held):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(rows), pa.binary()), pa.nulls(len(rows), pa.binary()), pa.nulls(len(rows), pa.int32()),
-                     *(rows[c].combine_chunks() for c in ("tree", "key", "set_id")), pa.array(np.full(len(rows), part), pa.int32())], names=fields)
+            for rows in (starts, held):
+                nothing = [pa.nulls(len(rows), pa.binary())] * 4 + [pa.nulls(len(rows), pa.int32())]
+                yield pa.RecordBatch.from_arrays([*nothing, *(rows[c].combine_chunks() for c in ("tree", "key", "set_id", "component")),
+                                                  pa.array(np.full(len(rows), part), pa.int32())], names=fields)
 
-    fields = ["a", "b", "agree", "tree", "key", "set_id", "part"]
+    fields = ["a", "b", "a_group", "b_group", "agree", "tree", "key", "set_id", "component", "part"]
 
-    def made(a, b, agree) -> pa.RecordBatch:
+    def made(a, b, a_group, b_group, agree) -> pa.RecordBatch:
         n = len(a)
         return pa.RecordBatch.from_arrays(
-            [pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(agree, pa.int32()), pa.nulls(n, pa.int32()),
-             pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int32())], names=fields)
+            [*(pa.array(x, pa.binary()) for x in (a, b, a_group, b_group)), pa.array(agree, pa.int32()), pa.nulls(n, pa.int32()),
+             *[pa.nulls(n, pa.binary())] * 3, pa.nulls(n, pa.int32())], names=fields)
 
-    return rows.select("tree", "key", "set_id", "part").mapInArrow(
-        pair, "a binary, b binary, agree int, tree int, key binary, set_id binary, part int")
+    return rows.select("tree", "key", "set_id", "component", "part").mapInArrow(
+        pair, "a binary, b binary, a_group binary, b_group binary, agree int, tree int, key binary, set_id binary, component binary, part int")
 
 
-def forest_candidates(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFrame:
-    """Pairs (a, b, agree) of different sets that are neighbours in an order and agree on most places."""
+def forest_candidates(sets: DataFrame, similarity: float, runs: int = 1, trees: int = TREES) -> DataFrame:
+    """Pairs (a, b, a_group, b_group, agree) of sets that come near each other in an order and agree on most places.
+
+    `sets` has set_id, signature and component, the group so far. Pairs within a group are left out, and
+    groups are looked past: each set meets those around its group's part of the order.
+    """
     orders = [np.random.default_rng(k).permutation(PLACES) for k in range(trees)]
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, PLACES)
+            places = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, PLACES)
             for k, order in enumerate(orders):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), k), pa.int32()), _binary(places[:, order]), batch.column(0)],
-                                                 ["tree", "key", "set_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), k), pa.int32()), _binary(places[:, order]), batch.column(0), batch.column(1)],
+                                                 ["tree", "key", "set_id", "component"])
 
     order = ["tree", "key", "set_id"]
-    planted = sets.select("set_id", "signature").mapInArrow(plant, "tree int, key binary, set_id binary").withColumn("part", F.lit(0))
+    planted = sets.select("set_id", "component", "signature").mapInArrow(plant, "tree int, key binary, set_id binary, component binary")
     least = _least_agreement(similarity)
-    found = stored(_neighbours(planted.repartitionByRange(*order).sortWithinPartitions(*order), least), "neighbours")
+    found = stored(_walk(planted.withColumn("part", F.lit(0)).repartitionByRange(*order).sortWithinPartitions(*order), least, runs), "neighbours")
     # The few rows at the ends of partitions meet those of the next partition here.
-    ends = found.where(F.col("a").isNull()).distinct()
-    across = _neighbours(ends.coalesce(1).sortWithinPartitions(*order), least, across=True)
-    return (found.where(F.col("a").isNotNull()).select("a", "b", "agree").union(across.select("a", "b", "agree"))
-            .groupBy("a", "b").agg(F.max("agree").alias("agree")))
+    ends = found.where(F.col("a").isNull()).select("tree", "key", "set_id", "component", "part").distinct()
+    across = _walk(ends.repartition("tree").sortWithinPartitions(*order), least, runs, across=True)
+    pairs = ["a", "b", "a_group", "b_group", "agree"]
+    return found.where(F.col("a").isNotNull()).select(pairs).union(across.select(pairs)).groupBy(pairs[:4]).agg(F.max("agree").alias("agree"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,30 +191,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.where(fits).where(alike("a_codes", "b_codes")).select(pairs.columns)
 
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different groups so far, with these as a_group and b_group."""
-    for k in "ab":
-        pairs = pairs.join(groups.select(F.col("node").alias(k), F.col("component").alias(f"{k}_group")), k, "left")
-        pairs = pairs.withColumn(f"{k}_group", F.coalesce(f"{k}_group", k))
-    return pairs.where("a_group <> b_group")
-
-
-def _centres(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """(component, hub): of each group, the sets most like its commonest signature, one from each share of its sets."""
-    places = groups.join(sets.select(F.col("set_id").alias("node"), "signature"), "node")
-    told = places.select("component", F.explode(F.sequence(F.lit(1), F.lit(PLACES))).alias("place"), "signature").select(
-        "component", "place", F.substring("signature", F.col("place"), F.lit(1)).alias("byte"))
-    common = (told.groupBy("component", "place", "byte").count()
-              .groupBy("component", "place").agg(F.max_by("byte", F.struct("count", "byte")).alias("byte"), F.sum("count").alias("sets"))
-              .where("sets > 2"))
-    usual = common.groupBy("component").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "byte"))), lambda x: x["byte"]).alias("usual"))
-    agree = F.aggregate(F.sequence(F.lit(1), F.lit(PLACES)), F.lit(0), lambda n, k: n + F.when(
-        F.substring("signature", k, F.lit(1)) == F.element_at("usual", k), 1).otherwise(0))
-    share = F.pmod(F.hash("node"), F.lit(HUBS))
-    return (places.join(usual, "component").groupBy("component", share.alias("share"))
-            .agg(F.max_by("node", F.struct(agree, "node")).alias("hub")).select("component", "hub"))
-
-
 def group_near_dups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY, trees: int = TREES) -> DataFrame:
     """(id, n_shingles, component_id) of each row: the smallest id that near-duplicate links reach.
@@ -213,9 +199,8 @@ def group_near_dups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     `shingle_words` words. Two texts are linked if their sets have at least `similarity` of their union
     in common. Equal sets count as one throughout, however many rows share them.
 
-    Confirmation goes in steps, so that a large group does not compare all its pairs: first each set's
-    best neighbours, then the candidates that would still join two groups, then what is left against
-    the central sets of the groups that it is near to.
+    The first walk through the forest links each set with the neighbours most like it. Further walks know
+    the groups and look for links between them, until there are none.
 
     Null and empty texts have no shingles, link with nothing and form their own component, as does a
     null id. Repeated rows each get a row. Columns other than the two named are not read.
@@ -224,30 +209,26 @@ def group_near_dups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketched = stored(source.select("id", _sketch(shingle_words, False)("text").alias("s")).select("id", "s.*"), "sketches")
     sets = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
-    pairs = stored(forest_candidates(sets, similarity, trees), "candidates")
+    pairs = stored(forest_candidates(sets.withColumn("component", F.col("set_id")), similarity, 1, trees), "candidates")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id"), "set_id")
-    texts = source.join(wanted, "id").select("set_id", _sketch(shingle_words, True)("text").alias("s"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id", "signature"), "set_id")
+    wanted = stored(wanted, "near_sets")
+    texts = source.join(wanted.select("set_id", "id"), "id").select("set_id", _sketch(shingle_words, True)("text").alias("s"))
     full = stored(texts.where("set_id = s.set_id").select("set_id", "s.codes", "s.n_shingles").dropDuplicates(["set_id"]), "sets")
 
     ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agree"), "a", "b"))
-    best = ends.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct()
-    links = stored(_confirm(best, full, percent), "links")
-    groups = connected_components(links)
-    left = _between(pairs.join(best, ["a", "b"], "left_anti"), groups)
-    more = stored(_confirm(left.select("a", "b", "a_group", "b_group"), full, percent), "links")
-    groups = join_components(groups, more.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-
-    # A text far from its group's others may still be linked with those at its centre.
-    apart = _between(pairs, groups)
-    side = lambda x, own, other: F.struct(F.col(x).alias("x"), F.col(own).alias("own"), F.col(other).alias("component"))
-    near = apart.select(F.inline(F.array(side("a", "a_group", "b_group"), side("b", "b_group", "a_group")))).distinct()
-    central = near.join(_centres(groups, sets), "component").select(
-        F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"),
-        F.least("own", "component").alias("a_group"), F.greatest("own", "component").alias("b_group"))
-    last = stored(_confirm(central.distinct().join(pairs, ["a", "b"], "left_anti"), full, percent), "links")
-    groups = join_components(groups, last.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+    tried = ends.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct()
+    groups = connected_components(stored(_confirm(tried, full, percent), "links"))
+    while True:
+        known = wanted.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "set_id", "signature", F.coalesce("component", "set_id").alias("component"))
+        between = stored(forest_candidates(known, similarity, RUNS, trees).join(tried, ["a", "b"], "left_anti"), "candidates")
+        links = stored(_confirm(between.select("a", "b", "a_group", "b_group"), full, percent), "links")
+        if links.isEmpty():
+            break
+        groups = join_components(groups, links.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+        tried = tried.union(between.select("a", "b"))
 
     # Name each group by its smallest id; a set without links is its own group.
     named = sets.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id")

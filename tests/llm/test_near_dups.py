@@ -54,13 +54,20 @@ def test_copies_that_meet_only_in_their_source(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(docs)
 
 
-def test_all_near_neighbours_are_candidates(spark):
-    """Made-up signatures: the outer two agree least and have the third between them in every order."""
-    low, middle, high = (bytearray([100] * near_dups.PLACES) for _ in range(3))
-    low[:3], high[3:6] = [1] * 3, [200] * 3
-    sets = spark.createDataFrame([(b"a" * 16, low), (b"b" * 16, middle), (b"c" * 16, high)], "set_id binary, signature binary")
-    found = {(bytes(r.a[:1]), bytes(r.b[:1]), r.agree) for r in near_dups.forest_candidates(sets, 0.8).collect()}
-    assert found == {(b"a", b"b", 61), (b"b", b"c", 61), (b"a", b"c", 58)}
+def test_walks_look_past_the_own_group(spark):
+    """Made-up signatures in one sorted run, of which the middle ones are a group."""
+    names = [bytes([k]) * 16 for k in range(7)]
+    groups = [names[k] for k in (0, 1, 1, 1, 1, 5, 6)]
+    rows = []
+    for k, (name, group) in enumerate(zip(names, groups)):
+        signature = bytearray([100] * near_dups.PLACES)
+        signature[:k] = [101] * k
+        rows.append((name, signature, group))
+    sets = spark.createDataFrame(rows, "set_id binary, signature binary, component binary").repartition(3)
+    found = near_dups.forest_candidates(sets, 0.8, runs=2).collect()
+    pairs = {(r.a[0], r.b[0]) for r in found}
+    assert all(r.a_group != r.b_group and r.agree == near_dups.PLACES - (r.b[0] - r.a[0]) for r in found)
+    assert {(0, k) for k in range(1, 6)} <= pairs and {(4, 5), (4, 6), (5, 6), (0, 5)} <= pairs
 
 
 def test_odd_rows(spark):
