@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout of event times on the wire: ISO-8601 with a `+hh:mm` offset or `Z`, and an optional
-# fraction of up to six digits.
+# Layout of event times on the wire: ISO-8601 with a `+hh:mm` offset or `Z`, and an optional fraction.
 ISO_EVENT_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # Layout of observation times in the historical table: local wall time, no zone.
 HISTORY_TIME = "yyyy-MM-dd HH:mm"
@@ -37,8 +36,11 @@ def _col(c) -> Column:
 
 
 def parse_event_time(c) -> Column:
-    """ISO-8601 text with an offset or `Z` to a UTC timestamp; anything else is null."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_EVENT_TIME))
+    """ISO-8601 text with an offset or `Z` to a UTC timestamp; anything else is null.
+
+    Digits of the fraction beyond microseconds are cut off.
+    """
+    return F.try_to_timestamp(F.regexp_replace(_col(c), r"(\.\d{6})\d+", "$1"), F.lit(ISO_EVENT_TIME))
 
 
 def parse_history_time(c) -> Column:

@@ -26,7 +26,7 @@ from skypulse.operators.ordered import (
 )
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
-from skypulse.session import latest_version, materialize, new_version, read_table, spread_rows, stable_path
+from skypulse.session import latest_version, new_version, read_table, spread_rows, stable_path, work_path
 
 PARAMS_TABLE = "forecast_params"
 
@@ -245,8 +245,7 @@ def fit_sequence_model(spark: SparkSession, data_dir: str, epochs: int = 15, bat
     std = np.array([r["std"] if r["std"] is not None else 0.0 for r in scaler], dtype=float)
     seqs = history_sequences(history(spark, data_dir))
     scaled = seqs.select(scale_sequence_column("features", mean, std).alias("scaled"), "label")
-    theta, losses = lstm.train(scaled, "scaled", "label", epochs=epochs, batch=batch, lr=lr, seed=seed,
-                               checkpoint=materialize)
+    theta, losses = lstm.train(scaled, work_path(spark, "sequence_training", unique=True), epochs=epochs, batch=batch, lr=lr, seed=seed)
     base = new_version(spark, model_dir(spark, data_dir, "sequence_model"))
     lstm.params_table(spark, theta, mean, std).write.parquet(f"{base}/params")
     spark.createDataFrame(losses, "epoch int, sequences bigint, mean_loss double").write.parquet(f"{base}/losses")

@@ -102,15 +102,27 @@ def backfill_sequence_scores(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
-def _forest_stream(spark, data_dir):
+def quarantine_messages(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Append the messages that no scoring job can use to a table of their own, and read it back.
+
+    Another run with the same `run` folder goes on from its checkpoint.
+    """
+    use_utc(spark)
+    run = run or _run_dir(spark, "quarantine")
+    src = J.read_messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), topics=sorted(TOPICS.values()))
+    J.finish(J.append_lake(J.rejected_messages(src), f"{run}/rejected", f"{run}/checkpoint", "availableNow"))
+    return one_copy_each(spark.read.parquet(f"{run}/rejected"))
+
+
+def _forest_stream(spark, data_dir, once=False):
     model = saved_forest(spark, data_dir)
-    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v1")
+    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v1", once=once)
     return J.forest_scored(src, model)
 
 
-def _boosted_stream(spark, data_dir):
+def _boosted_stream(spark, data_dir, once=False):
     model = saved_boosted(spark, data_dir)
-    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v2")
+    src = J.messages_stream(spark, table_path(data_dir, MESSAGES_TABLE), "v2", once=once)
     return J.boosted_scored(src, model)
 
 
@@ -134,7 +146,7 @@ def window_averages_stream(spark: SparkSession, data_dir: str, preview_rows: int
     """First-generation window summary; each batch's changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_averages")
-    windows = J.window_averages(J.for_windows(_forest_stream(spark, data_dir)), watermark=None)
+    windows = J.window_averages(J.for_windows(_forest_stream(spark, data_dir, once=True)), watermark=None)
     J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
                                    preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
@@ -144,7 +156,7 @@ def window_volatility_stream(spark: SparkSession, data_dir: str, preview_rows: i
     """Second-generation window summary with volatility; changed windows are printed untruncated."""
     use_utc(spark)
     run = _run_dir(spark, "window_volatility")
-    windows = J.window_volatility(J.for_windows(_boosted_stream(spark, data_dir)), watermark=None)
+    windows = J.window_volatility(J.for_windows(_boosted_stream(spark, data_dir, once=True)), watermark=None)
     J.finish(J.window_summary_sink(windows, f"{run}/windows", f"{run}/checkpoint", trigger="availableNow",
                                    preview_rows=preview_rows))
     return _final(spark, f"{run}/windows", windows.columns)
@@ -163,13 +175,12 @@ def volatility_windows_unscored(messages: DataFrame, watermark=J.WATERMARK) -> D
     parsed = parse_messages(messages, "v2")
     rows = parsed.filter(F.col("event_time").isNotNull() & F.col("temperature").isNotNull()
                          & ~F.isnan("temperature"))
-    rows = J.dedupe_by_event_time(rows, "event_time", watermark)
-    return J.window_volatility(rows, "event_time", None, with_position=False, with_pm25=False)
+    return J.window_volatility(rows, "event_time", watermark, with_position=False, with_pm25=False)
 
 
 def resume_window_query(spark: SparkSession, source: str, windows: str, checkpoint: str, max_files_per_trigger=None):
     """One run of the restartable window summary; call again with the same folders to resume."""
-    src = J.messages_stream(spark, source, "v2", max_files_per_trigger)
+    src = J.messages_stream(spark, source, "v2", max_files_per_trigger, once=True)
     return J.finish(J.window_summary_sink(volatility_windows_unscored(src), windows, checkpoint, "availableNow"))
 
 
@@ -184,7 +195,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str, print_windows: bool = Fal
     the window summary (update). Returns one row per sink with the rows it holds."""
     use_utc(spark)
     run = _run_dir(spark, "fan_out")
-    scored = _boosted_stream(spark, data_dir)
+    scored = _boosted_stream(spark, data_dir, once=True)
     lake_q = J.append_lake(scored, f"{run}/lake", f"{run}/lake_checkpoint", "availableNow")
     windows = J.window_volatility(J.for_windows(scored), watermark=None)
     win_q = J.window_summary_sink(windows, f"{run}/windows", f"{run}/window_checkpoint", "availableNow")

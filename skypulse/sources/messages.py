@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skypulse.functions import parse_event_time
@@ -89,25 +89,41 @@ def read_topic_stream(spark: SparkSession, servers: str, topics, starting: str =
     )
 
 
-def decode_payload(value, generation: str = "v3"):
-    """Decode message bytes into the generation's payload struct.
+# What the JSON types of a value are called where a column type accepts them.
+JSON_TYPES = {"string": "STRING", "double": "BIGINT|DECIMAL.*|DOUBLE|FLOAT", "int": "BIGINT"}
 
-    Invalid UTF-8 or text that is not a JSON object gives a struct of nulls; a field of the
-    wrong JSON type is null on its own while the other fields stay.
+
+def json_object(value) -> Column:
+    """The JSON object that message bytes hold, as a variant that keeps the type of each field.
+
+    Null for invalid UTF-8, for anything but an object, and for text after its closing brace. A bare NaN is
+    a number.
     """
-    schema = PAYLOADS[generation]
     text = F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
-    parsed = F.from_json(text, schema)
-    return F.when(F.is_valid_utf8(text), parsed)
+    # An element of our own after the text shows that the text was exactly one value.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", {"allowSingleQuotes": "false"})
+    return F.when(F.is_valid_utf8(text) & (F.size(whole) == 2) & F.schema_of_variant(F.get(whole, F.lit(0))).startswith("OBJECT"),
+                  F.get(whole, F.lit(0)))
+
+
+def json_field(found: Column, name: str, kind: str) -> Column:
+    """A field of a `json_object` as `kind`; null if it is missing or has another JSON type."""
+    said = F.schema_of_variant(F.try_variant_get(found, f"$.{name}", "variant"))
+    return F.when(said.rlike(f"^({JSON_TYPES[kind]})$"), F.try_variant_get(found, f"$.{name}", kind))
+
+
+def payload_fields(found: Column, generation: str = "v3") -> list[Column]:
+    """All fields of a generation's readings, from their `json_object`."""
+    return [json_field(found, f.name, f.dataType.simpleString()).alias(f.name) for f in PAYLOADS[generation].fields]
 
 
 def parse_messages(df: DataFrame, generation: str = "v3", keep=("kafka_partition", "kafka_offset")) -> DataFrame:
-    """Flat typed readings plus `event_time` (UTC), keeping the named message columns."""
-    schema = PAYLOADS[generation]
-    payload = decode_payload("value", generation).alias("p")
-    out = df.select(*keep, payload)
-    cols = [F.col(c) for c in keep] + [F.col("p")[f.name].alias(f.name) for f in schema.fields]
-    out = out.select(*cols)
+    """Flat typed readings plus `event_time` (UTC), keeping the named message columns.
+
+    A message that is no JSON object keeps its row, with nulls; so does a field of the wrong JSON type.
+    """
+    out = df.select(*keep, json_object("value").alias("_object"))
+    out = out.select(*keep, *payload_fields(F.col("_object"), generation))
     return out.withColumn("event_time", parse_event_time("timestamp"))
 
 

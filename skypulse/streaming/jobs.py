@@ -8,14 +8,14 @@ cluster the source is the topic (`read_topic_stream`); offline, the landed archi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skypulse.functions import buffer_status, clamp_non_negative, is_present, volatility_flag
+from skypulse.functions import buffer_status, clamp_non_negative, is_present, parse_event_time, volatility_flag
 from skypulse.operators import lstm
-from skypulse.schemas import LAKE, TOPICS
-from skypulse.sources.messages import parse_messages, read_messages_stream
+from skypulse.schemas import LAKE, PAYLOADS, TOPICS
+from skypulse.sources.messages import json_field, json_object, parse_messages, read_messages_stream
 from skypulse.sources.sinks import batch_folder_sink, parquet_stream_sink, write_batch_folder
 from skypulse.streaming.state import keyed_buffer
 
@@ -56,7 +56,8 @@ def with_lateness(sdf: DataFrame, ts: str = "event_time", delay: str = WATERMARK
     return sdf.withWatermark(ts, delay)
 
 
-def _complete(df: DataFrame, cols) -> DataFrame:
+def complete(df: DataFrame, cols) -> DataFrame:
+    """Rows in which none of `cols` is null or NaN."""
     cond = None
     for c in cols:
         cond = is_present(c) if cond is None else cond & is_present(c)
@@ -84,6 +85,34 @@ def append_batches(rows: DataFrame, lake: str, checkpoint: str, trigger="15 seco
     return batch_folder_sink(rows, lake, checkpoint, trigger, output_mode="append", preview_rows=preview_rows)
 
 
+NEEDED_FIELDS = {"v1": FOREST_FEATURES, "v2": BOOSTED_FEATURES, "v3": ["city", "timestamp", *SEQUENCE_FEATURES]}
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that their topic's scoring job can't use, unchanged, with the reason and the bad fields.
+
+    `reason` is `unreadable` for what is no JSON object in UTF-8, else `incomplete`. A field is bad if it is
+    missing, null, NaN or of the wrong type; the timestamp also if it can't be parsed.
+    """
+    found = F.col("_object")
+
+    def bad(generation: str) -> Column:
+        names = []
+        for field in sorted(NEEDED_FIELDS[generation]):
+            value = json_field(found, field, PAYLOADS[generation][field].dataType.simpleString())
+            if field == "timestamp":
+                value = parse_event_time(value)
+            fine = value.isNotNull() if field in ("city", "timestamp") else is_present(value)
+            names.append(F.when(~fine, F.lit(field)))
+        return F.array_join(F.array(*names), ", ")  # which leaves out nulls
+
+    fields = F.coalesce(*[F.when(F.col("topic") == TOPICS[g], bad(g)) for g in NEEDED_FIELDS])
+    told = messages.withColumn("_object", json_object("value")).withColumn("fields", F.when(found.isNotNull(), fields))
+    return told.where("fields is null or fields <> ''").select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value",
+        F.when(found.isNull(), "unreadable").otherwise("incomplete").alias("reason"), F.coalesce("fields", F.lit("")).alias("fields"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Tree scoring streams (first and second generation)
 
@@ -91,7 +120,7 @@ def append_batches(rows: DataFrame, lake: str, checkpoint: str, trigger="15 seco
 def forest_scored(messages: DataFrame, model) -> DataFrame:
     """First generation: parse, drop readings missing a feature, predict (not clamped)."""
     parsed = parse_messages(messages, "v1")
-    rows = _complete(parsed, FOREST_FEATURES).select(
+    rows = complete(parsed, FOREST_FEATURES).select(
         "kafka_partition", "kafka_offset", "city",
         *[F.col(c).cast("double").alias(c) for c in FOREST_FEATURES], "event_time")
     scored = model.transform(rows).withColumnRenamed("prediction", "predicted_pm2_5")
@@ -102,7 +131,7 @@ def forest_scored(messages: DataFrame, model) -> DataFrame:
 def boosted_scored(messages: DataFrame, model) -> DataFrame:
     """Second generation: nine features, prediction clamped at zero."""
     parsed = parse_messages(messages, "v2")
-    rows = _complete(parsed, BOOSTED_FEATURES).select(
+    rows = complete(parsed, BOOSTED_FEATURES).select(
         "kafka_partition", "kafka_offset", "city",
         *[F.col(c).cast("double").alias(c) for c in BOOSTED_FEATURES], "event_time")
     scored = model.transform(rows).withColumn("predicted_pm2_5", clamp_non_negative("prediction"))
@@ -174,7 +203,7 @@ def final_windows(spark: SparkSession, path: str, key=("window_start", "city"))
 
 def complete_sequence_readings(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages, "v3", keep=("kafka_partition", "kafka_offset", "kafka_ts"))
-    return _complete(parsed.filter(F.col("city").isNotNull() & F.col("event_time").isNotNull()), SEQUENCE_FEATURES)
+    return complete(parsed.filter(F.col("city").isNotNull() & F.col("event_time").isNotNull()), SEQUENCE_FEATURES)
 
 
 def score_buffered(frames: DataFrame, theta, mean, std, n: int = 10) -> DataFrame:
@@ -224,16 +253,15 @@ def messages_stream(spark: SparkSession, source: str, generation: str, max_files
                                 once=once)
 
 
-def dedupe_by_event_time(rows: DataFrame, ts: str = "event_time", watermark: str = WATERMARK) -> DataFrame:
-    """Event-time watermark plus removal of repeated messages. Copies of a message carry the same
-    event time, so state for a key is dropped once the watermark passes it."""
-    return with_lateness(rows, ts, watermark).dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+def for_windows(scored: DataFrame) -> DataFrame:
+    """The branch of a scored stream that feeds windows: rows with an event time, behind a watermark.
 
+    The watermark only closes windows: a late row counts as long as its own is open. The lake takes the
+    stream itself, with all rows. A topic never repeats an offset; a landed archive that may do so is read
+    with `once`.
+    """
+    return with_lateness(scored.filter(F.col("timestamp").isNotNull()), "timestamp")
 
-def for_windows(scored: DataFrame) -> DataFrame:
-    """The branch of a scored stream that feeds windows: rows with an event time, behind the
-    watermark. The lake takes the stream itself, with late and untimed rows."""
-    return dedupe_by_event_time(scored.filter(F.col("timestamp").isNotNull()), "timestamp")
 
 # ---------------------------------------------------------------------------------------------
 # Production entry points: the topic as source, the jobs' own triggers

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import lstm
 from skypulse.plans import models, streams
-from skypulse.session import new_version, read_table, table_path
+from skypulse.session import new_version, read_table, table_path, work_path
 from skypulse.sources.lake import load_scored_lake
 from skypulse.sources.messages import MESSAGE_KEY, one_copy_each, read_messages_stream
 from skypulse.streaming import jobs as J
@@ -65,9 +65,9 @@ def test_the_network_learns_and_ignores_the_shuffle_width(spark, sf_small):
     found = []
     for width in ("8", "3"):
         spark.conf.set("spark.sql.shuffle.partitions", width)
-        found.append(lstm.train(rows, epochs=15 if width == "8" else 1, checkpoint=models.materialize))
+        found.append(lstm.train(rows, work_path(spark, "training", unique=True), epochs=15 if width == "8" else 1))
         if width == "8":
-            first = lstm.train(rows, epochs=1, checkpoint=models.materialize)[0]
+            first = lstm.train(rows, work_path(spark, "training", unique=True), epochs=1)[0]
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert found[0][1][-1][2] < variance
+    assert found[0][1][-1][2] < 0.95 * variance
     assert found[1][0] == pytest.approx(first, rel=1e-6, abs=1e-6)
