@@ -22,8 +22,9 @@ from skypulse.functions import (
     time_of_day_text,
     volatility_flag,
 )
-from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_halo, with_time_chunks
+from skypulse.operators.ordered import CHUNK, HALO, OrderKey, trailing_window, with_chunks, with_halo
 from skypulse.schemas import LAKE_COLUMNS
+from skypulse.session import materialize
 
 ALL = "All"
 LAKE_ORDER = ["event_time"] + LAKE_COLUMNS
@@ -66,7 +67,7 @@ def rolling_volatility(lake: DataFrame, n: int = 5, value: str = "temperature",
     """
     rows = lake.filter(F.col("event_time").isNotNull() & F.col(key).isNotNull())
     order = [OrderKey(c) for c in LAKE_ORDER if c != key]
-    rows = with_time_chunks(rows, [key], "event_time", chunk_rows)
+    rows = with_chunks(rows, [key], order, chunk_rows)
     ctx = with_halo(rows, [key], order, F.col(CHUNK), n)
     w = trailing_window([key], order, n)
     v = nan_to_null(value)
@@ -81,6 +82,29 @@ def rolling_volatility(lake: DataFrame, n: int = 5, value: str = "temperature",
     return out.withColumn("is_anomaly", volatility_flag("temp_volatility"))
 
 
+def anomaly_episodes(vol: DataFrame, key: str = "city") -> DataFrame:
+    """Unbroken spells of flagged rows per key: number, first and last time, rows and top volatility.
+
+    Spells are found within each chunk of `rolling_volatility`. A small table with one row per key and
+    chunk then tells how many began before, and whether one goes on across the border.
+    """
+    rows = materialize(vol.select(key, "event_time", "temp_volatility", "is_anomaly", F.col("lake_rank.chunk").alias("chunk"),
+                                  F.col("lake_rank.row").alias("row")))
+    here = Window.partitionBy(key, "chunk").orderBy("row")
+    opens = F.col("is_anomaly") & ~F.lag("is_anomaly", 1, False).over(here)
+    rows = rows.withColumn("opens", opens.cast("int"))
+    chunks = rows.groupBy(key, "chunk").agg(F.sum("opens").alias("opened"), F.min_by("is_anomaly", "row").alias("first"),
+                                            F.max_by("is_anomaly", "row").alias("last"))
+    order = Window.partitionBy(key).orderBy("chunk")
+    chunks = chunks.withColumn("goes_on", (F.col("first") & F.lag("last", 1, False).over(order)).cast("int"))
+    began = F.sum(F.col("opened") - F.col("goes_on")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before = chunks.select(key, "chunk", (F.coalesce(began, F.lit(0)) - F.col("goes_on")).alias("before"))
+    numbered = rows.withColumn("nth", F.sum("opens").over(here)).where("is_anomaly").join(before, [key, "chunk"])
+    return numbered.groupBy(key, (F.col("before") + F.col("nth")).cast("int").alias("episode")).agg(
+        F.min("event_time").alias("started"), F.max("event_time").alias("ended"), F.count(F.lit(1)).alias("readings"),
+        F.max("temp_volatility").alias("max_volatility"))
+
+
 def latest_per_key(vol: DataFrame, key: str = "city",
                    columns=("latitude", "longitude", "temperature", "humidity", "wind_speed",
                             "predicted_pm2_5", "buffer_status", "temp_volatility", "is_anomaly")) -> DataFrame:
@@ -208,6 +232,19 @@ def latest_with_coordinates(latest: DataFrame, stations: DataFrame) -> DataFrame
     )
 
 
+def unplaced_cities(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Cities of `readings` (city, one row each) that the station list places at (0, 0) or ambiguously.
+
+    (city, readings, stations, lat, lon, at_fallback). A station really at (0, 0) is no fallback.
+    """
+    counts = readings.where("city is not null").groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
+    named = stations.groupBy("city").agg(F.count(F.lit(1)).alias("stations"), F.min_by(F.struct("lat", "lon"), "station_id").alias("s"))
+    joined = counts.join(named, "city", "left").withColumn("at_fallback", F.col("s.lat").isNull() | F.col("s.lon").isNull())
+    place = lambda c: F.when(F.col("at_fallback"), F.lit(0.0)).otherwise(F.col(f"s.{c}")).alias(c)
+    return joined.where(F.col("at_fallback") | (F.col("stations") > 1)).select(
+        "city", "readings", F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"), place("lat"), place("lon"), "at_fallback")
+
+
 def map_points(latest: DataFrame) -> DataFrame:
     return latest.select("city", "latitude", "longitude", "is_anomaly", "predicted_pm2_5",
                          map_point_weight("is_anomaly", "predicted_pm2_5").alias("weight"))
@@ -238,6 +275,7 @@ def one_row(spark, parts: list[DataFrame]) -> DataFrame:
 __all__ = [
     "ACTIVE_TEXT",
     "ALL",
+    "anomaly_episodes",
     "anomaly_status",
     "buffer_status_counts",
     "buffer_status_summary",

@@ -1,11 +1,11 @@
 """Row-ordered work per key that stays parallel when one key holds much of the data.
 
 A `Window.partitionBy(key)` puts every row of a key in one task. A city that holds a third
-of the feed would then run in a single task. Instead, each key is cut into time chunks
-(`bucket`), and every chunk is handed the last `n - 1` rows before it (its halo), so a
+of the feed would then run in a single task. Instead, the table is cut into chunks along its
+order, and every chunk is handed the last `n - 1` rows before it (its halo), so a
 trailing frame of `n` rows can be computed with `Window.partitionBy(key, chunk)`.
 Positions within a key come from per-chunk counts and a prefix sum over the small chunk
-table. Results do not depend on the chunk width; it only sets the size of a task.
+table. Results do not depend on the chunks; they only set the size of a task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skypulse.session import materialize
+
 CHUNK = "_chunk"
 HALO = "_halo"
 
@@ -39,38 +41,18 @@ def order_keys(names, nulls_first: bool = True) -> list[OrderKey]:
     return [n if isinstance(n, OrderKey) else OrderKey(n, nulls_first) for n in names]
 
 
-def time_bucket(ts: str, seconds: int) -> Column:
-    """Chunk number of a timestamp: whole `seconds`-wide steps since the epoch; null stays null."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(int(seconds) * 1_000_000)).cast("long")
-
+def with_chunks(df: DataFrame, keys, order, target_rows: int = 100_000) -> DataFrame:
+    """Add `_chunk`: the table cut along (keys, order) into pieces of about `target_rows` rows.
 
-def with_time_chunks(df: DataFrame, keys, ts: str, target_rows: int = 100_000, min_seconds: int = 1) -> DataFrame:
-    """Add `_chunk`: each key's time range cut into steps that hold about `target_rows` rows.
-
-    The step is chosen per key from its row count and time span (one small aggregate, joined
-    back by key), so a sparse key stays in one chunk and a key with a large share of the rows
-    spreads over many. With no keys the whole table is cut the same way (the step is then a
-    scalar). Rows without a time get a null chunk. Chunks never decrease with time.
+    Spark samples the borders from the full sort key, so neither a lone early time nor many missing or
+    equal ones make a large piece; only rows equal in the whole order stay together. The pieces are
+    stored, as each use would otherwise draw its own borders. A table of one piece stays as it is.
     """
-    keys = list(keys)
-    micros = F.unix_micros(F.col(ts))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    step = F.greatest(F.ceil(span * F.lit(float(target_rows)) / F.col("_rows")), F.lit(min_seconds * 1_000_000))
-    stats = stats.select(*keys, "_t0", step.cast("long").alias("_step"))
-    if keys:
-        joined = df.join(stats, _key_match(df, stats, keys)).select(df["*"], stats["_t0"], stats["_step"])
-    else:
-        s = stats.select(F.struct("_t0", "_step")).scalar()
-        joined = df.withColumn("_t0", s["_t0"]).withColumn("_step", s["_step"])
-    chunk = F.floor((micros - F.col("_t0")) / F.col("_step")).cast("long")
-    return joined.withColumn(CHUNK, chunk).drop("_t0", "_step")
-
-
-def _chunk_order(order: list[OrderKey]) -> Column:
-    """Chunks follow the first sort column, so a null chunk sits where that column's nulls sit."""
-    return F.col(CHUNK).asc_nulls_first() if order[0].nulls_first else F.col(CHUNK).asc_nulls_last()
+    pieces = -(-df.count() // target_rows)
+    if pieces <= 1:
+        return df.withColumn(CHUNK, F.lit(0))
+    columns = [F.col(k) for k in keys] + [o.asc() for o in order_keys(order)]
+    return materialize(df.repartitionByRange(pieces, *columns).withColumn(CHUNK, F.spark_partition_id()))
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -104,7 +86,7 @@ def with_halo(df: DataFrame, keys, order, bucket: Column, n: int) -> DataFrame:
     # Every chunk holds at least one row, so the n-1 chunks before a chunk cover its halo. The
     # chunk list comes from a narrow scan of the keys and times, aggregated before the shuffle.
     chunks = data.select(*keys, CHUNK).distinct()
-    prev = Window.partitionBy(*keys).orderBy(_chunk_order(order)).rowsBetween(-(n - 1), -1)
+    prev = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc()).rowsBetween(-(n - 1), -1)
     sources = (
         chunks.withColumn("_prev", F.collect_list(CHUNK).over(prev))
         .select(*keys, F.col(CHUNK).alias("_target"), F.explode("_prev").alias("_src"))
@@ -138,7 +120,7 @@ def with_positions(df: DataFrame, keys, order, bucket: Column, name: str = "posi
     order = order_keys(order)
     data = df.withColumn(CHUNK, bucket)
     counts = data.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(_chunk_order(order)).rowsBetween(
+    before = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inner = Window.partitionBy(*keys, CHUNK).orderBy(*[o.asc() for o in order])
@@ -149,6 +131,22 @@ def with_positions(df: DataFrame, keys, order, bucket: Column, name: str = "posi
     return joined.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_offset", "_rn")
 
 
+def with_running_sums(df: DataFrame, keys, order, sums: dict[str, str], target_rows: int = 100_000) -> DataFrame:
+    """Add, for each (new name, column) of `sums`, the column's sum over the key's rows up to this one.
+
+    Sums run within chunks; each chunk then adds what the key's earlier chunks hold.
+    """
+    keys, order = list(keys), order_keys(order)
+    data = with_chunks(df, keys, order, target_rows)
+    totals = data.groupBy(*keys, CHUNK).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    before = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, CHUNK, *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in sums])
+    upto = Window.partitionBy(*keys, CHUNK).orderBy(*[o.asc() for o in order]).rowsBetween(Window.unboundedPreceding, 0)
+    running = data.select("*", *[F.sum(c).over(upto).alias(name) for name, c in sums.items()])
+    joined = running.join(totals, _key_match(running, totals, [*keys, CHUNK]))
+    return joined.select(*[running[c] for c in df.columns], *[(running[name] + totals[f"_{name}"]).alias(name) for name in sums])
+
+
 def sort_by_time(df: DataFrame, ts: str, key: str | None = None) -> DataFrame:
     """Rows ordered by time, or by key and then time; missing times last.
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skypulse.operators.ordered import with_running_sums
+from skypulse.session import materialize
+
 from skypulse.functions import HUMIDITY_ZONE_LABELS, humidity_zone, humidity_zone_order, is_present
 
 
@@ -138,6 +141,41 @@ def exact_box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def exact_percentiles(df: DataFrame, key: str, value: str, shares: dict[str, float], chunk_rows: int = 100_000) -> DataFrame:
+    """Exact percentiles per key, interpolated linearly at p(n-1), also where nearly all values differ.
+
+    They are read off running counts over the distinct values, which are cut into chunks: a key with many
+    values takes many tasks. Nulls are left out.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = with_running_sums(materialize(counts), [key], [value], {"_cum": "_c"}, chunk_rows)
+    sizes = counts.groupBy(key).agg(F.sum("_c").alias("_n")).withColumnRenamed(key, "_key")
+    rows = upto.join(sizes, upto[key].eqNullSafe(sizes["_key"])).drop("_key")
+    picked, ends = [], []
+    for name, share in shares.items():
+        at = F.lit(share) * (F.col("_n") - 1)
+        for end, position in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            picked.append(F.min(F.when(F.col("_cum") > position, F.col(value))).alias(f"_{name}_{end}"))
+        picked.append(F.first(at - F.floor(at)).alias(f"_{name}_f"))
+        low = F.col(f"_{name}_lo")
+        ends.append((low + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - low)).alias(name))
+    return rows.groupBy(key).agg(*picked).select(key, *ends)
+
+
+def distribution_gap(values: DataFrame, key: str, value: str, chunk_rows: int = 100_000) -> DataFrame:
+    """(key, gap): the largest distance between the two sides' shares of values at or below any number.
+
+    `values` has key, value and `live`, true for one side and false for the other. Only counts of distinct
+    values are sorted, in chunks. The gap is null where a side has no values.
+    """
+    one = lambda side: F.count_if(side).alias
+    counts = materialize(values.groupBy(key, value).agg(one(F.col("live"))("_a"), one(~F.col("live"))("_b")))
+    upto = with_running_sums(counts, [key], [value], {"_upto_a": "_a", "_upto_b": "_b"}, chunk_rows)
+    sizes = counts.groupBy(key).agg(F.sum("_a").alias("_all_a"), F.sum("_b").alias("_all_b"))
+    gap = F.abs(F.try_divide("_upto_a", "_all_a") - F.try_divide("_upto_b", "_all_b"))
+    return upto.join(sizes, key).groupBy(key).agg(F.max(gap).alias("gap"))
+
+
 def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
     """Quartiles per key from mergeable sketches: each is a data value whose rank is within
     n / accuracy of the exact rank. Memory per group is bounded by `accuracy`."""

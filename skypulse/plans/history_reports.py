@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skypulse.functions import is_present
 from skypulse.operators import reports as R
-from skypulse.operators.ordered import CHUNK, OrderKey, with_positions, with_time_chunks
+from skypulse.operators.ordered import CHUNK, OrderKey, with_chunks, with_positions
 from skypulse.operators.sampling import seeded_sample as _seeded_sample
 from skypulse.schemas import HISTORY_COLUMNS
 from skypulse.session import read_table, use_utc, work_path
@@ -120,7 +120,7 @@ def ordered_readings(spark: SparkSession, data_dir: str, chunk_rows: int = 100_0
     h = history(spark, data_dir)
     rest = [c for c in HISTORY_COLUMNS if c != "location_name"]
     order = [OrderKey("observed_at", nulls_first=False)] + [OrderKey(c, nulls_first=False) for c in rest]
-    chunked = with_time_chunks(h, ["location_name"], "observed_at", chunk_rows)
+    chunked = with_chunks(h, ["location_name"], order, chunk_rows)
     within = with_positions(chunked, ["location_name"], order, F.col(CHUNK), name="_pos").drop(CHUNK)
     totals = h.groupBy("location_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.col("location_name").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,11 +6,16 @@ DataFrame; only the final, small result reaches whoever collects it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skypulse.operators import live as L
-from skypulse.session import read_table, table_path, use_utc
+from skypulse.plans.feed import parse_messages_v1
+from skypulse.session import read_table, stable_path, table_path, use_utc
+from skypulse.sources import lake as lake_files
 from skypulse.sources.lake import load_scored_lake
+from skypulse.streaming.jobs import FOREST_FEATURES, complete
 
 LAKE_TABLE = "scored_readings"
 VOL_COLUMNS = ["city", "event_time", "temperature", "humidity", "predicted_pm2_5", "buffer_status",
@@ -58,6 +63,26 @@ def rolling_volatility(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return L.rolling_volatility(scored_lake(spark, data_dir), n=n).select(*VOL_COLUMNS)
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of unstable temperature per city over the whole lake, oldest first."""
+    return L.anomaly_episodes(L.rolling_volatility(scored_lake(spark, data_dir)))
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the scored lake by event date, without repeated rows and small files, and read it back."""
+    lake = scored_lake(spark, data_dir)
+    return lake_files.compact_lake(lake, stable_path(spark, "lakes", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]))
+
+
+def station_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities of the scored lakes that the station list can't place, or places ambiguously.
+
+    The first-generation lake holds the complete readings of its topic.
+    """
+    first = complete(parse_messages_v1(spark, data_dir), FOREST_FEATURES).select("city")
+    return L.unplaced_cities(scored_lake(spark, data_dir).select("city").unionAll(first), read_table(spark, data_dir, "stations"))
+
+
 def stream_telemetry(spark: SparkSession, data_dir: str, horizon="60 seconds") -> DataFrame:
     """One row: total lake rows, the newest event time and the rows within `horizon` of it."""
     return L.stream_telemetry(scored_lake(spark, data_dir), horizon)

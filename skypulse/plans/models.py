@@ -20,13 +20,14 @@ from skypulse.operators.ordered import (
     HALO,
     OrderKey,
     trailing_window,
+    with_chunks,
     with_halo,
     with_positions,
-    with_time_chunks,
 )
+from skypulse.operators.reports import exact_percentiles
 from skypulse.plans.history_reports import BOOSTED_FEATURES, FOREST_FEATURES, boosted_rows, forest_rows, history
 from skypulse.schemas import HISTORY_COLUMNS, HISTORY_SEQUENCE_FEATURES
-from skypulse.session import latest_version, new_version, read_table, spread_rows, stable_path, work_path
+from skypulse.session import latest_version, materialize, new_version, read_table, spread_rows, stable_path, work_path
 
 PARAMS_TABLE = "forecast_params"
 
@@ -180,7 +181,7 @@ def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -
         cond = cond & feats[c].isNotNull() & ~F.isnan(feats[c])
     rows = hist.filter(cond & F.col("location_name").isNotNull())
     order = [OrderKey("observed_at")] + [OrderKey(c) for c in SEQUENCE_ORDER_REST]
-    rows = with_time_chunks(rows, ["location_name"], "observed_at", chunk_rows)
+    rows = with_chunks(rows, ["location_name"], order, chunk_rows)
     numbered = with_positions(rows, ["location_name"], order, F.col(CHUNK), "position")
     numbered = numbered.drop("_chunk").withColumn(
         "_vec", F.array(*[feats[c] for c in HISTORY_SEQUENCE_FEATURES]))
@@ -233,6 +234,15 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("forecast") - F.col("label")).alias("error"))
 
 
+def forecast_error_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact percentiles of the sequence forecast's error per location."""
+    errors = materialize(score_sequences(spark, data_dir).select("location_name", "error"))
+    means = errors.groupBy("location_name").agg(F.count(F.lit(1)).alias("sequences"), F.avg("error").alias("mean_error"),
+                                                F.avg(F.abs("error")).alias("mean_absolute_error"))
+    shares = {"p10_error": 0.1, "median_error": 0.5, "p90_error": 0.9}
+    return means.join(exact_percentiles(errors, "location_name", "error", shares), "location_name")
+
+
 # ---------------------------------------------------------------------------------------------
 # Training the sequence network
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skypulse.operators.live import interval, newest_event
-from skypulse.plans.feed import parse_messages_v3
+from skypulse.operators.reports import distribution_gap
+from skypulse.plans.feed import complete_readings, parse_messages_v3
+from skypulse.plans.history_reports import boosted_rows, history
 from skypulse.plans.live_reports import scored_lake
+from skypulse.schemas import SEQUENCE_FEATURES
+from skypulse.session import materialize
 
 
 @F.pandas_udf(StringType())
@@ -50,3 +54,23 @@ def lake_freshness_by_city(spark: SparkSession, data_dir: str, horizon="1 hour")
     )
     lag = (F.unix_micros(anchor) - F.unix_micros(F.col("newest_event"))) / F.lit(1e6)
     return per_city.select("city", "newest_event", lag.alias("lag_seconds"), "recent_rows")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means, deviations and the largest gap between the distributions of each model feature, in the live feed
+    and in the history that the models were trained on.
+
+    Values are compared as stored, so a feature in other units stands out.
+    """
+    live = complete_readings(parse_messages_v3(spark, data_dir))
+    past = boosted_rows(history(spark, data_dir))
+    pair = lambda side: F.inline(F.array(*[F.struct(F.lit(k).alias("position"), (F.col(c) + F.lit(0.0)).alias("value"), F.lit(side).alias("live"))
+                                           for k, c in enumerate(SEQUENCE_FEATURES, 1)]))
+    values = materialize(live.select(pair(True)).unionAll(past.select(pair(False))))
+    figures = [f(F.when(F.col("live") == side, F.col("value"))).alias(f"{name}_{what}")
+               for side, name in ((True, "live"), (False, "history")) for what, f in (("mean", F.avg), ("std", F.stddev_pop))]
+    names = spark.createDataFrame(list(enumerate(SEQUENCE_FEATURES, 1)), "position int, feature string")
+    told = names.join(values.groupBy("position").agg(*figures), "position", "left").join(distribution_gap(values, "position", "value"), "position", "left")
+    scale = F.when(F.col("history_std") == 0, 1.0).otherwise(F.col("history_std"))
+    return told.select("position", "feature", "live_mean", "live_std", "history_mean", "history_std",
+                       ((F.col("live_mean") - F.col("history_mean")) / scale).alias("shift"), F.col("gap").alias("distribution_gap"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import lstm
 from skypulse.plans.feed import parse_messages_v3, sequence_frames
-from skypulse.operators.ordered import CHUNK, with_time_chunks
+from skypulse.operators.ordered import CHUNK, OrderKey, with_chunks
 from skypulse.plans.models import saved_boosted, saved_forest
 from skypulse.schemas import LAKE_COLUMNS, TOPICS
 from skypulse.session import materialize, read_table, table_path, use_utc, work_path
@@ -226,7 +226,7 @@ def late_row_drops(spark: SparkSession, data_dir: str, generation: str = "v2", d
     msgs = read_messages(spark, table_path(data_dir, MESSAGES_TABLE), topics=[TOPICS[generation]])
     rows = parse_messages(msgs, generation, keep=("kafka_partition", "kafka_offset", "kafka_ts")).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "city", "event_time")
-    rows = with_time_chunks(materialize(rows), [], "kafka_ts", chunk_rows)
+    rows = with_chunks(materialize(rows), [], [OrderKey(c) for c in ("kafka_ts", "kafka_partition", "kafka_offset")], chunk_rows)
     per_chunk = rows.groupBy(CHUNK).agg(F.max("event_time").alias("_cmax"))
     before = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.withColumn("_prev", F.max("_cmax").over(before)).select(CHUNK, "_prev")

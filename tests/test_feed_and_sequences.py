@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from skypulse.functions import clamp_non_negative, humidity_zone, parse_event_time, pm25_band
-from skypulse.operators.ordered import HALO, OrderKey, time_bucket, trailing_window, with_halo, with_positions
+from skypulse.operators.ordered import HALO, OrderKey, trailing_window, with_halo, with_positions
 from skypulse.plans import feed, streams
 from skypulse.sources.messages import parse_messages
 
@@ -54,6 +54,10 @@ def test_scalar_functions(spark):
     assert got[0] is None and got[2] is None and str(got[1]) == "2024-01-01 00:00:00"
 
 
+def time_bucket(ts, seconds):
+    return F.floor(F.unix_micros(ts) / (seconds * 1_000_000)).cast("long")
+
+
 def test_halo_windows_equal_a_window_over_the_whole_key(spark):
     # Made-up readings: one busy key spread over many one-second chunks, one sparse key.
     rows = [("hot", i, float(i % 7)) for i in range(200)] + [("cold", i * 37, float(i)) for i in range(9)]
