@@ -3,7 +3,9 @@
 A window of words slides over each text, for each template twice as long as the template, whatever the
 line breaks. It matches if it holds at least a given share of the template's distinct words. Words are
 ordered by how often the whole corpus uses them. A window that matches must hold one of a template's
-rarest words (the prefix), so only the surroundings of these are looked at, and every match is found.
+rarest words (the prefix), so only the surroundings of these are looked at. Texts of too few words (length)
+and rare words with too few of the template's words within reach (position) are passed over. None of this
+loses a match. A notice must also hold the words that tell its licence from others.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ TEMPLATES = [
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
 
+# Words that tell a licence from others: a notice holds those of them that its template has.
+NAMING = {"apache": "apache", "gpl": "gnu general program", "lgpl": "lesser", "mit": "mit permission", "bsd": "redistribution", "mpl": "mozilla",
+          "cc-by": "creative attribution", "cc-by-nc": "nc", "cc0": "waived"}
+
 FOUND_TYPE = ("struct<n_words:bigint,phrases:array<struct<first:bigint,label:string>>,"
               "blocks:array<struct<first:bigint,stop:bigint,label:string,containment:double>>>")
 
@@ -72,6 +78,7 @@ class Template:
     codes: np.ndarray
     least: int  # words that a matching window has in common with it
     window: int  # words
+    naming: np.ndarray  # words that a match can't do without
 
     @property
     def prefix(self) -> np.ndarray:
@@ -84,7 +91,9 @@ def order_templates(templates: list[tuple[str, str]], counts: dict[int, int], co
         found = _codes(text).tolist()
         codes = sorted(set(found), key=lambda c: (counts.get(c, 0), c))
         if codes:
-            out.append(Template(label, np.array(codes, np.uint64), max(1, int(np.ceil(containment * len(codes) - 1e-9))), WINDOW * len(found)))
+            naming = [c for c in _codes(NAMING.get(label, "")).tolist() if c in codes]
+            out.append(Template(label, np.array(codes, np.uint64), max(1, int(np.ceil(containment * len(codes) - 1e-9))), WINDOW * len(found),
+                                np.array(naming, np.uint64)))
     return out
 
 
@@ -102,10 +111,13 @@ def match_notices(found: Words, templates: list[Template]) -> list[tuple[int, in
     places, begins = places + rows, found.first[rows] + rows  # one free place after each row keeps stretches apart
     out = []
     for t in templates:
-        hits = places[np.isin(known, t.prefix)[codes]]
+        own = np.flatnonzero(np.isin(known, t.codes)[codes])
+        long = np.diff(found.first)[rows] >= t.least
+        hits = places[np.isin(known, t.prefix)[codes] & long]
+        within = np.searchsorted(places[own], hits + t.window) - np.searchsorted(places[own], hits - t.window, side="right")
+        hits = hits[within >= t.least]
         if not len(hits):
             continue
-        own = np.flatnonzero(np.isin(known, t.codes)[codes])
         own = own[np.searchsorted(hits, places[own] - t.window, side="right") < np.searchsorted(hits, places[own] + t.window)]
         p, code = places[own], codes[own]
         order = np.argsort(code, kind="stable")
@@ -121,7 +133,8 @@ def match_notices(found: Words, templates: list[Template]) -> list[tuple[int, in
             a = int(np.searchsorted(p, starts[i]))
             row = rows[own[a]]
             b = int(np.searchsorted(p, min(starts[j] - 1 + t.window, found.first[row + 1] + row)))
-            out.append((int(p[a] - row), int(p[b - 1] - row) + 1, t.label, int(held[i:j].max()) / len(t.codes)))
+            if np.isin(t.naming, known[code[a:b]]).all():
+                out.append((int(p[a] - row), int(p[b - 1] - row) + 1, t.label, int(held[i:j].max()) / len(t.codes)))
     return sorted(out)
 
 

@@ -63,7 +63,11 @@ def test_every_window_above_the_threshold_matches(spark):
         for label, text in licences.TEMPLATES:
             t, size = set(split(text)), 2 * len(split(text))
             shares = [len(t & set(w[i:i + size])) / len(t) for i in range(len(w))] if t & set(w) else []
-            want += [(label, round(max(run), 9)) for fits, run in itertools.groupby(shares, lambda x: x >= 0.8) if fits for run in [list(run)]]
+            naming = t & set(licences.NAMING.get(label, "").split())
+            for fits, run in itertools.groupby(range(len(shares)), lambda i: shares[i] >= 0.8):
+                run = list(run)
+                if fits and naming <= set(w[run[0]:run[-1] + size]):
+                    want.append((label, round(max(shares[i] for i in run), 9)))
         want.sort()
         if "Redistribution and" in (r.text or ""):
             assert ("bsd", 1.0) in want
@@ -71,6 +75,13 @@ def test_every_window_above_the_threshold_matches(spark):
     assert licences.find_licences(docs.limit(0)).count() == 0
 
 
+def test_other_licences_get_no_false_label(spark):
+    texts = ["Released under the Apache License", "Licensed under the Mozilla Public License, Version 2.0", "Licensed under CC BY 4.0",
+             "This work is licensed under the Eclipse Public License", "Released under the MIT License", "Licensed under CC BY-NC 4.0"]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [{b.label for b in r.licences.blocks} for r in found] == [set(), set(), set(), set(), {"mit"}, {"cc-by-nc"}]
+
+
 def test_plain_identifiers_match_brute_force(spark, sf_small):
     docs = {r.doc_id: r.text for r in read_table(spark, sf_small, "documents").collect()}
     rows = jobs.personal_data(spark, sf_small).collect()
