@@ -9,8 +9,6 @@ Every partition packs its own documents in one pass.
 from __future__ import annotations
 
 import os
-import sys
-import types
 import zlib
 from collections.abc import Iterator
 
@@ -82,14 +80,6 @@ class CachedTokenizer:
         self.hashes, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    @classmethod
-    def shared(cls, path: str) -> CachedTokenizer:
-        """One for each Python worker: functions arrive anew with every task, but the worker stays."""
-        held = sys.modules.setdefault("_packing_tokenizers", types.ModuleType("_packing_tokenizers"))
-        if path not in held.__dict__:
-            held.__dict__[path] = cls(path)
-        return held.__dict__[path]
-
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -253,7 +243,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokens = CachedTokenizer.shared(_local_copy(path, sent.value))
+        tokens = CachedTokenizer(_local_copy(path, sent.value))  # for this task only: workers live on
         packer, kind = Packer(window), None
         sequence, rows = TaskContext.get().partitionId() << 36, []
 
