@@ -47,8 +47,11 @@ def forest_rows(hist: DataFrame, wind_factor: float = 1.0) -> DataFrame:
     return _complete(rows, FOREST_FEATURES + ["label"])
 
 
-def boosted_rows(hist: DataFrame) -> DataFrame:
-    """Second-generation training rows: position, month, hour, five measurements, label."""
+def boosted_rows(hist: DataFrame, wind_factor: float = 1.0) -> DataFrame:
+    """Second-generation training rows: position, month, hour, five measurements, label.
+
+    `wind_factor` turns the history's km/h into the unit of the stream that the model will score.
+    """
     rows = hist.select(
         F.col("latitude").cast("double").alias("latitude"),
         F.col("longitude").cast("double").alias("longitude"),
@@ -57,7 +60,7 @@ def boosted_rows(hist: DataFrame) -> DataFrame:
         F.col("temperature_celsius").cast("double").alias("temperature"),
         F.col("humidity").cast("double").alias("humidity"),
         F.col("pressure_mb").cast("double").alias("pressure"),
-        F.col("wind_kph").cast("double").alias("wind_speed"),
+        (F.col("wind_kph").cast("double") * F.lit(float(wind_factor))).alias("wind_speed"),
         F.col("cloud").cast("double").alias("cloud"),
         F.col("air_quality_pm2_5").cast("double").alias("label"),
     )
@@ -76,9 +79,9 @@ def forest_training_rows(spark: SparkSession, data_dir: str, wind_factor: float
     return forest_rows(history(spark, data_dir), wind_factor)
 
 
-def boosted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_training_rows(spark: SparkSession, data_dir: str, wind_factor: float = 1.0) -> DataFrame:
     """Second-generation training rows: position, month, hour, five measurements and the label, complete rows only."""
-    return boosted_rows(history(spark, data_dir))
+    return boosted_rows(history(spark, data_dir), wind_factor)
 
 
 def wind_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:

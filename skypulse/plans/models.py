@@ -162,13 +162,8 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 SEQUENCE_ORDER_REST = [c for c in HISTORY_COLUMNS if c != "location_name"]
 
 
-def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -> DataFrame:
-    """Every run of n consecutive complete rows of a location with the next row's PM2.5.
-
-    Rows are numbered per location by observation time (ties by the other columns), the
-    numbering is cut into `chunk_rows`-row chunks, and each chunk gets the n rows before it,
-    so a location with most of the data still spreads over many tasks.
-    """
+def numbered_history(hist: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """The complete rows with their `position` in their location, by observation time (ties by the other columns)."""
     feats = {
         "latitude": F.col("latitude").cast("double"), "longitude": F.col("longitude").cast("double"),
         "month": F.month("observed_at").cast("double"), "hour": F.hour("observed_at").cast("double"),
@@ -183,17 +178,30 @@ def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -
     order = [OrderKey("observed_at")] + [OrderKey(c) for c in SEQUENCE_ORDER_REST]
     rows = with_chunks(rows, ["location_name"], order, chunk_rows)
     numbered = with_positions(rows, ["location_name"], order, F.col(CHUNK), "position")
-    numbered = numbered.drop("_chunk").withColumn(
+    return numbered.drop("_chunk").withColumn(
         "_vec", F.array(*[feats[c] for c in HISTORY_SEQUENCE_FEATURES]))
+
+
+def history_sequences(hist: DataFrame, n: int = 10, chunk_rows: int = 100_000) -> DataFrame:
+    """Every run of n consecutive complete rows of a location with the next row's PM2.5."""
+    return sequences_of(numbered_history(hist, chunk_rows), n, chunk_rows)
+
+
+def sequences_of(numbered: DataFrame, n: int = 10, chunk_rows: int = 100_000, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The sequences of `numbered_history` rows, with the columns `keep` of the row that gives the label.
+
+    The numbering is cut into `chunk_rows`-row chunks, and each chunk gets the n rows before it, so a
+    location with most of the data still spreads over many tasks.
+    """
     by_pos = [OrderKey("position")]
     bucket = F.floor((F.col("position") - 1) / F.lit(chunk_rows)).cast("long")
-    ctx = with_halo(numbered.select("location_name", "position", "_vec", "air_quality_pm2_5"),
+    ctx = with_halo(numbered.select("location_name", "position", "_vec", "air_quality_pm2_5", *keep),
                     ["location_name"], by_pos, bucket, n + 1)
     w = trailing_window(["location_name"], by_pos, n + 1).rowsBetween(-n, -1)
     out = ctx.withColumn("features", F.collect_list("_vec").over(w)).filter(~F.col(HALO))
     return out.filter(F.size("features") == n).select(
         "location_name", (F.col("position") - n).cast("int").alias("start_position"), "features",
-        F.col("air_quality_pm2_5").cast("double").alias("label"))
+        F.col("air_quality_pm2_5").cast("double").alias("label"), *keep)
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,13 +258,20 @@ def forecast_error_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_sequence_model(spark: SparkSession, data_dir: str, epochs: int = 15, batch: int = 256, lr: float = 0.001,
                        seed: int = 42):
     """Train on scaled history sequences; store parameters (with the scaler) and epoch losses."""
-    scaler = scaler_stats(boosted_rows(history(spark, data_dir))).orderBy("position").collect()
+    hist = history(spark, data_dir)
+    return fit_network(history_sequences(hist), boosted_rows(hist), model_dir(spark, data_dir, "sequence_model"), epochs, batch, lr, seed)
+
+
+def fit_network(seqs: DataFrame, rows: DataFrame, folder: str, epochs: int = 15, batch: int = 256, lr: float = 0.001,
+                seed: int = 42) -> str:
+    """Train the network on `seqs`, scaled by the statistics of `rows`, and save a new version below `folder`."""
+    spark = seqs.sparkSession
+    scaler = scaler_stats(rows).orderBy("position").collect()
     mean = np.array([r["mean"] for r in scaler], dtype=float)
     std = np.array([r["std"] if r["std"] is not None else 0.0 for r in scaler], dtype=float)
-    seqs = history_sequences(history(spark, data_dir))
     scaled = seqs.select(scale_sequence_column("features", mean, std).alias("scaled"), "label")
     theta, losses = lstm.train(scaled, work_path(spark, "sequence_training", unique=True), epochs=epochs, batch=batch, lr=lr, seed=seed)
-    base = new_version(spark, model_dir(spark, data_dir, "sequence_model"))
+    base = new_version(spark, folder)
     lstm.params_table(spark, theta, mean, std).write.parquet(f"{base}/params")
     spark.createDataFrame(losses, "epoch int, sequences bigint, mean_loss double").write.parquet(f"{base}/losses")
     return base

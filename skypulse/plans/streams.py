@@ -20,6 +20,7 @@ from skypulse.session import materialize, read_table, table_path, use_utc, work_
 from skypulse.sources.messages import one_copy_each, parse_messages, read_messages
 from skypulse.sources.sinks import console_sink, read_batch_folders
 from skypulse.streaming import jobs as J
+from skypulse.streaming import live_status
 
 MESSAGES_TABLE = "weather_messages"
 LAKE_TABLE = "scored_readings"
@@ -59,6 +60,18 @@ def idempotent_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_folders(spark, f"{run}/lake").select(*LAKE_COLUMNS, "batch_id")
 
 
+def serve_live_status(spark: SparkSession, data_dir: str, run: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Keep the live status of all cities and of each one in a small table, fed by the stream of scored rows.
+
+    Another run with the same `run` folder goes on from its checkpoint.
+    """
+    use_utc(spark)
+    run = run or _run_dir(spark, "live_status")
+    src = J.lake_stream(spark, table_path(data_dir, LAKE_TABLE), max_files_per_trigger)
+    J.finish(live_status.keep_status(src, run, trigger="availableNow"))
+    return live_status.read_status(spark, run)
+
+
 def keyed_buffer_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep each city's last ten complete readings in stream state and emit the sequence ending at every reading."""
     use_utc(spark)

@@ -126,6 +126,12 @@ def latest_version(spark: SparkSession, base: str, marker: str) -> str | None:
     return None
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Jobs pass only folders that they wrote in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def dir_is_empty(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

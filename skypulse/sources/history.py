@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from skypulse.functions import parse_history_time
+from skypulse.schemas import HISTORY
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
@@ -31,6 +34,22 @@ def read_history_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return sanitize_columns(reader.csv(path))
 
 
+def read_history_export(spark: SparkSession, path: str) -> DataFrame:
+    """The history columns of a delimited export, found by name, in one pass over the file.
+
+    Other columns are left out; text that is no number becomes null.
+    """
+    df = sanitize_columns(spark.read.option("header", True).csv(path))
+
+    def typed(field):
+        value = F.col(field.name)
+        if isinstance(field.dataType, IntegerType):
+            value = value.try_cast("double")  # exports write whole numbers with a fraction, too
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return df.select(*[typed(f) for f in HISTORY.fields])
+
+
 def load_history(df: DataFrame) -> DataFrame:
     """Sanitised names plus `observed_at`, the `yyyy-MM-dd HH:mm` wall time read as UTC."""
     df = sanitize_columns(df)

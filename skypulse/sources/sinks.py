@@ -88,6 +88,12 @@ def batch_folder_sink(sdf: DataFrame, path: str, checkpoint: str, trigger="15 se
     return _trigger(writer, trigger).start()
 
 
+def each_batch_sink(sdf: DataFrame, write, checkpoint: str, trigger="10 seconds") -> StreamingQuery:
+    """Call `write(batch, batch_id)` for every micro-batch of new rows; after a failure, a batch may come again."""
+    writer = sdf.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
 def console_sink(sdf: DataFrame, output_mode="update", trigger="15 seconds", rows: int = 20,
                  checkpoint: str | None = None) -> StreamingQuery:
     """Print changed rows untruncated."""
