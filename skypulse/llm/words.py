@@ -117,6 +117,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) ->
         j = min(i + rows, max(i + 1, int(np.searchsorted(at, at[i] + size, side="right")) - 1))
         yield i, j
         i = j
+    pa.default_memory_pool().release_unused()  # of earlier batches: workers live on and would keep it
 
 
 def word_spans(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
