@@ -23,6 +23,7 @@ WINDOW = 2048
 END_ID = 1
 OPEN_WINDOWS = 4096
 CACHED_PARTS = 500_000
+WRITTEN_PIECES = 512  # at once, with their ids
 
 # Kinds of bytes: white space, letters (with those of two bytes that start with 0xC3), digits, others.
 _KIND = np.full(256, 3, np.uint8)
@@ -247,7 +248,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
         packer, kind = Packer(window), None
         sequence, rows = TaskContext.get().partitionId() << 36, []
 
-        def write(windows: Iterator[list]) -> None:
+        def write(windows: Iterator[list]) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             for pieces in windows:
                 offset = 0
@@ -255,6 +256,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
                     rows.append((doc, start, len(ids), zlib.crc32(ids), total, sequence, offset, *([ids] if with_ids else [])))
                     offset += len(ids)
                 sequence += 1
+                if len(rows) >= WRITTEN_PIECES:
+                    yield batch()
 
         def batch() -> pa.RecordBatch:
             columns = list(zip(*rows)) or [[]] * (len(names) + 1 + with_ids)
@@ -268,11 +271,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
             kind = part.column(0).type
             for doc, found in zip(part.column(0).to_pylist(), tokens.encode(part.column(1))):
                 ids = np.append(found, np.uint32(END_ID)).astype("<u4")
-                write(packer.add((doc, len(ids)), ids))
-                if len(rows) >= 4096:
-                    yield batch()
+                yield from write(packer.add((doc, len(ids)), ids))
         if kind is not None:
-            write(packer.close())
+            yield from write(packer.close())
             yield batch()
 
     kind = f"`{id_col}` {id_type}, " + ", ".join(f"{n} bigint" for n in names) + (", ids array<int>" if with_ids else "")
