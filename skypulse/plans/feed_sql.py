@@ -36,7 +36,7 @@ _EVENT_TIME = r"""CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2
               THEN timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) END AS event_time"""
 
 
-def _parse_sql(topic: str, fields, keep) -> str:
+def parse_sql(topic: str, fields, keep) -> str:
     kinds = {"s": _STRING, "d": _DOUBLE, "i": _INT}
     cols = ",\n    ".join(kinds[k].format(f=f) for f, k in fields)
     names = ", ".join(f for f, _ in fields)
@@ -55,14 +55,14 @@ SELECT {', '.join(keep)}, {names}, {_EVENT_TIME} FROM p
 """
 
 
-PARSE_MESSAGES_V1_SQL = _parse_sql("readings_v1", [
+PARSE_MESSAGES_V1_SQL = parse_sql("readings_v1", [
     ("city", "s"), ("temperature", "d"), ("humidity", "d"), ("pressure", "i"), ("wind_speed", "d"),
     ("cloud", "i"), ("weather", "s"), ("timestamp", "s")], ["kafka_partition", "kafka_offset"])
-PARSE_MESSAGES_V2_SQL = _parse_sql("readings_v2", [
+PARSE_MESSAGES_V2_SQL = parse_sql("readings_v2", [
     ("city", "s"), ("latitude", "d"), ("longitude", "d"), ("temperature", "d"), ("humidity", "d"),
     ("pressure", "i"), ("wind_speed", "d"), ("cloud", "i"), ("weather", "s"), ("timestamp", "s"),
     ("month", "i"), ("hour", "i")], ["kafka_partition", "kafka_offset"])
-PARSE_MESSAGES_V3_SQL = _parse_sql("readings_v3", [
+PARSE_MESSAGES_V3_SQL = parse_sql("readings_v3", [
     ("city", "s"), ("latitude", "d"), ("longitude", "d"), ("temperature", "d"), ("humidity", "d"),
     ("pressure", "d"), ("wind_speed", "d"), ("cloud", "d"), ("weather", "s"), ("timestamp", "s"),
     ("month", "i"), ("hour", "i")], ["kafka_partition", "kafka_offset", "kafka_ts"])
