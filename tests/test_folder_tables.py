@@ -44,3 +44,7 @@ def test_lake_stream_reads_folder(spark, folder_tables):
 def test_batches_read_folder(spark, folder_tables):
     got = streams.idempotent_batch_append(spark, folder_tables)
     assert got.count() == 60 and got.where("batch_id is null or batch_id < 0").isEmpty()
+
+
+def test_topics_read_folder(spark, folder_tables):
+    assert streams.read_topic_messages(spark, folder_tables).count() == 60
