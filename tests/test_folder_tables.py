@@ -48,3 +48,17 @@ def test_batches_read_folder(spark, folder_tables):
 
 def test_topics_read_folder(spark, folder_tables):
     assert streams.read_topic_messages(spark, folder_tables).count() == 60
+
+
+def test_rejected_messages_read_folder(spark, folder_tables):
+    got = streams.quarantine_messages(spark, folder_tables).collect()
+    assert sorted((r.topic, r.kafka_offset, r.reason, r.fields) for r in got) == [
+        (topic, 7, "incomplete", "humidity") for topic in sorted(TOPICS.values())]
+
+
+def test_filters_leave_decoding_alone(spark, folder_tables):
+    """A filter on decoded fields must not decode the message again for each field it names."""
+    messages = spark.read.parquet(f"{folder_tables}/weather_messages.parquet")
+    for rows in (J.complete(parse_messages(messages, "v3"), J.SEQUENCE_FEATURES), J.rejected_messages(messages)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
