@@ -62,3 +62,8 @@ def test_filters_leave_decoding_alone(spark, folder_tables):
     for rows in (J.complete(parse_messages(messages, "v3"), J.SEQUENCE_FEATURES), J.rejected_messages(messages)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_buffers_read_folder(spark, folder_tables):
+    fills = [r.fill for r in streams.keyed_buffer_stream(spark, folder_tables).orderBy("kafka_offset").collect()]
+    assert fills == [min(n, 10) for n in range(1, 20)]
