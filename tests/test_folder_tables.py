@@ -67,3 +67,8 @@ def test_filters_leave_decoding_alone(spark, folder_tables):
 def test_buffers_read_folder(spark, folder_tables):
     fills = [r.fill for r in streams.keyed_buffer_stream(spark, folder_tables).orderBy("kafka_offset").collect()]
     assert fills == [min(n, 10) for n in range(1, 20)]
+
+
+def test_sequence_scores_read_folder(spark, folder_tables):
+    lstm.params_table(spark, lstm.init_params(), [0.0] * 9, [1.0] * 9).write.parquet(f"{folder_tables}/forecast_params.parquet")
+    assert streams.stream_sequence_scoring(spark, folder_tables, preview_rows=0).count() == 19
