@@ -72,3 +72,12 @@ def test_buffers_read_folder(spark, folder_tables):
 def test_sequence_scores_read_folder(spark, folder_tables):
     lstm.params_table(spark, lstm.init_params(), [0.0] * 9, [1.0] * 9).write.parquet(f"{folder_tables}/forecast_params.parquet")
     assert streams.stream_sequence_scoring(spark, folder_tables, preview_rows=0).count() == 19
+
+
+@pytest.mark.parametrize("name, features, job", [
+    ("forest", J.FOREST_FEATURES, streams.stream_forest_scoring)])
+def test_tree_scores_read_folder(spark, folder_tables, name, features, job):
+    rows = spark.range(40).select(*[F.rand(k).alias(c) for k, c in enumerate(features)], F.col("id").cast("double").alias("label"))
+    trees.save_model(trees.train_random_forest(rows, features, num_trees=2, max_depth=2), new_version(spark, models.model_dir(spark, folder_tables, name)))
+    got = job(spark, folder_tables)
+    assert got.count() == 19 and got.where("predicted_pm2_5 is null").isEmpty()
