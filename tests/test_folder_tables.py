@@ -75,7 +75,8 @@ def test_sequence_scores_read_folder(spark, folder_tables):
 
 
 @pytest.mark.parametrize("name, features, job", [
-    ("forest", J.FOREST_FEATURES, streams.stream_forest_scoring)])
+    ("forest", J.FOREST_FEATURES, streams.stream_forest_scoring),
+    ("boosted", J.BOOSTED_FEATURES, streams.stream_boosted_scoring)])
 def test_tree_scores_read_folder(spark, folder_tables, name, features, job):
     rows = spark.range(40).select(*[F.rand(k).alias(c) for k, c in enumerate(features)], F.col("id").cast("double").alias("label"))
     trees.save_model(trees.train_random_forest(rows, features, num_trees=2, max_depth=2), new_version(spark, models.model_dir(spark, folder_tables, name)))
