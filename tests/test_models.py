@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -22,6 +24,16 @@ def test_lstm_gradient_matches_finite_differences():
         assert abs(num - grad[i]) <= 1e-4 * max(1.0, abs(num))
 
 
+def test_scoring_keeps_no_steps():
+    """Only training needs what each step of the network computed."""
+    tracemalloc.start()
+    try:
+        lstm.forward(lstm.init_params(), np.ones((256, 10, 9)))
+        assert tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_zero_network_predicts_its_output_bias():
     theta = np.zeros(lstm.N_PARAMS)
     theta[-1] = 2.5
