@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skypulse.plans import feed_health, feed_health_sql
 from skypulse.session import read_table
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 
 
 def test_report_equals_sql(spark, sf_small):

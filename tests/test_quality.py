@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 from skypulse.plans import feed, quality
 from skypulse.plans.quality_sql import LAKE_FRESHNESS_BY_CITY_SQL
 

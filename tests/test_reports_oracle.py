@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 from skypulse.plans import history_reports as H
 from skypulse.plans import history_reports_sql as HS
 from skypulse.plans import live_reports as L
@@ -62,7 +62,7 @@ def test_matches_reference_sql(spark, sf_small, job, sql):
 def test_odd_rows_match_reference_sql(spark, job, sql):
     import os
 
-    from conftest import data_root
+    from same_rows import data_root
 
     odd = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) \
         else os.path.join(data_root(), "odd")
