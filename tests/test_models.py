@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 from pyspark.sql import functions as F
 
-from skypulse.operators import isolation, lstm
+from skypulse.operators import isolation, lstm, trees
 from skypulse.plans import models
 from skypulse.session import spread_rows
 
@@ -125,3 +125,8 @@ def test_rows_for_training_take_a_partition_per_core(spark):
         assert spread_rows(spark.range(1000), rows_each=50).rdd.getNumPartitions() == max(cores, 20)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_forest_keeps_the_rows_nodes_between_levels(spark):
+    rows = spark.range(40).selectExpr("double(id) a", "double(id % 2) label")
+    assert trees.train_random_forest(rows, ["a"], num_trees=2, max_depth=2).stages[1].getCacheNodeIds()
