@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skypulse.operators import isolation, lstm, trees
 from skypulse.plans import models
-from skypulse.session import spread_rows
+from skypulse.session import spread_over_cores
 
 
 def test_lstm_gradient_matches_finite_differences():
@@ -116,13 +116,13 @@ def test_history_backfill_uses_the_saved_forest(spark, sf_tiny):
     assert scored.filter(F.col("predicted_pm2_5").isNull()).count() >= incomplete.count()
 
 
-def test_rows_for_training_take_a_partition_per_core(spark):
+def test_rows_for_boosting_take_a_partition_per_core(spark):
     """However wide shuffles are: each of the hundreds of passes starts a task per partition."""
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
     try:
-        assert spread_rows(spark.range(1000)).rdd.getNumPartitions() == cores
-        assert spread_rows(spark.range(1000), rows_each=50).rdd.getNumPartitions() == max(cores, 20)
+        assert spread_over_cores(spark.range(1000)).rdd.getNumPartitions() == cores
+        assert spread_over_cores(spark.range(1000), rows_each=50).rdd.getNumPartitions() == max(cores, 20)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
