@@ -130,3 +130,12 @@ def test_rows_for_boosting_take_a_partition_per_core(spark):
 def test_forest_keeps_the_rows_nodes_between_levels(spark):
     rows = spark.range(40).selectExpr("double(id) a", "double(id % 2) label")
     assert trees.train_random_forest(rows, ["a"], num_trees=2, max_depth=2).stages[1].getCacheNodeIds()
+
+
+def test_training_steps_spread_over_all_cores(spark, scratch_dir):
+    n, cores = 20_000, spark.sparkContext.defaultParallelism
+    step = F.array(*[F.rand(k) for k in range(9)])
+    rows = spark.range(n).select(F.array(*[step] * 10).alias("scaled"), F.rand(9).alias("label"))
+    lstm.train(rows, f"{scratch_dir}/fit", epochs=1, most_steps=1)
+    files = spark.read.parquet(f"{scratch_dir}/fit/hands").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= max(512, 1.2 * n / (4 * cores))
