@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skypulse.llm.words import slices
+
 KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,plain:boolean>>"
 
@@ -185,7 +187,9 @@ def _redacted(column: pa.Array) -> pa.Array:
                 done = end
         return text if not out else "".join([*out, text[done:]])
 
-    return pa.array([clean(text.as_py()) for text in column], pa.string())
+    # A few rows at a time: as Python strings, the texts of a whole batch take several times its memory.
+    parts = [pa.array([clean(text.as_py()) for text in column.slice(i, j - i)], pa.string()) for i, j in slices(column, 1 << 20)]
+    return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,9 @@ import hashlib
 import itertools
 import re
 import textwrap
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +128,17 @@ def test_redaction_and_odd_rows(spark):
     assert clean[1] == "to [EMAIL] or [IP]!" and clean[None] is None and clean[2] == "" and len(clean[3]) == 400_000
 
 
+def test_redaction_holds_few_texts_at_a_time():
+    texts = pa.array(["to a@b.de " + "x" * 4000] * 5000 + [None])  # made up for this test
+    tracemalloc.start()
+    clean = pii._redacted(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(clean) == 5001 and clean[4999].as_py().startswith("to [EMAIL] x") and clean[5000].as_py() is None
+    assert peak < texts.nbytes / 4
+    assert len(pii._redacted(texts[:0])) == 0
+
+
 def test_shards_get_equal_parts_and_few_slots_move():
     names = [f"s{k}" for k in range(10)]
     table = sharding.fill_table(names, 10_007)
