@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from skypulse.operators import isolation, lstm, trees
@@ -132,6 +133,46 @@ def test_forest_keeps_the_rows_nodes_between_levels(spark):
     assert trees.train_random_forest(rows, ["a"], num_trees=2, max_depth=2).stages[1].getCacheNodeIds()
 
 
+def test_boosted_trees_equal_those_of_mllib(spark, scratch_dir):
+    """On made-up rows with repeated and missing values; also after a save over an earlier one."""
+    rng = np.random.default_rng(5)
+    x = np.stack([rng.normal(size=3000), rng.integers(0, 5, 3000), np.round(rng.exponential(size=3000), 1), np.ones(3000)], axis=1)
+    x[::50, 0] = np.nan
+    label = np.nan_to_num(x[:, 0]) * x[:, 1] + x[:, 2] ** 2 + rng.normal(size=3000)
+    rows = spark.createDataFrame([(*map(float, r), float(y)) for r, y in zip(x, label)], "a double, b double, c double, d double, label double")
+    names = ["a", "b", "c", "d"]
+    model = trees.train_gbt(rows, names, max_iter=12, max_depth=4)
+    for _ in range(2):
+        trees.save_model(model, f"{scratch_dir}/model")
+    complete = rows.where("not isnan(a)")
+    mllib = GBTRegressor(maxIter=12, maxDepth=4, stepSize=0.05, maxBins=32, featureSubsetStrategy="all", seed=42)
+    expected = mllib.fit(trees.assembler(names).transform(complete)).setPredictionCol("expected")
+    same = trees.train_gbt(complete, names, max_iter=12, max_depth=4).transform(expected.transform(trees.assembler(names).transform(complete)))
+    assert same.agg(F.max(F.abs(F.col("prediction") - F.col("expected")))).first()[0] < 1e-9
+    loaded = trees.load_model(f"{scratch_dir}/model").transform(rows).toPandas()
+    assert loaded.equals(model.transform(rows).toPandas())
+    assert ((loaded.prediction - loaded.label) ** 2).mean() < 0.5 * label.var()
+
+
+def test_each_level_of_boosting_is_one_stage(spark):
+    """A fit has hundreds of levels; a shuffle in each would take longer than the work itself."""
+    rows = spark.range(200).selectExpr("double(id) a", "double(id % 7) label").checkpoint()
+    tracker = spark.sparkContext.statusTracker()
+
+    def stages(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"{rounds} rounds", "")
+        trees.train_gbt(rows, ["a"], max_iter=rounds, max_depth=3, checkpoint_interval=100)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        ids = {stage for job in tracker.getJobIdsForGroup(f"{rounds} rounds") for stage in tracker.getJobInfo(job).stageIds}
+        told = [tracker.getStageInfo(stage) for stage in ids]
+        return sum(1 for stage in told if stage and stage.numCompletedTasks)
+
+    try:
+        assert stages(5) - stages(3) == 2 * 3
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+
+
 def test_training_steps_spread_over_all_cores(spark, scratch_dir):
     n, cores = 20_000, spark.sparkContext.defaultParallelism
     step = F.array(*[F.rand(k) for k in range(9)])
